@@ -131,7 +131,7 @@ def year_of(d) -> Column:
 
 def years_since(d, as_of) -> Column:
     """Completed years from date ``d`` up to ``as_of``."""
-    return F.timestampdiff("YEAR", _col(d).cast("timestamp"), F.lit(as_of).cast("timestamp"))
+    return F.timestamp_diff("YEAR", _col(d).cast("timestamp"), F.lit(as_of).cast("timestamp"))
 
 
 def format_date(d, pattern: str) -> Column:
