@@ -87,3 +87,39 @@ def flatten_star(fact: DataFrame, dims: Iterable[tuple[DataFrame, Sequence[str]
     for dim, on in dims:
         out = lookup_join(out, dim, on)
     return out
+
+
+def expand_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_pairs: int = 1_000_000, max_splits: int = 256) -> DataFrame:
+    """Left one-to-many join that stays balanced when one key multiplies.
+
+    A key matching ``a`` left rows and ``b`` right rows emits ``a × b`` rows
+    from a single task, and adaptive skew handling cannot see it, because
+    the inputs are small and only the output is large. Keys whose product
+    exceeds ``max_pairs`` are split: their right rows are spread over
+    ``ceil(a × b / max_pairs)`` salt values (at most ``max_splits``) and
+    their left rows are copied once per salt value, so each task emits about
+    ``max_pairs`` rows. Left rows without a match are kept with null
+    right-side columns.
+    """
+    on = list(on)
+    n_left = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_nl"))
+    n_right = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_nr"))
+    pairs = F.col("_nl") * F.col("_nr")
+    hot = (
+        n_left.join(n_right, on)
+        .where(pairs > max_pairs)
+        .select(*on, F.least(F.lit(max_splits), F.ceil(pairs / F.lit(max_pairs))).cast("int").alias("_splits"))
+    )
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    salted_right = right.join(hot, on, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), splits).cast("int")
+    ).drop("_splits")
+    copied_left = left.join(hot, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
+    ).drop("_splits")
+    matched = copied_left.join(salted_right, [*on, "_salt"], "inner").drop("_salt")
+    types = {f.name: f.dataType for f in right.schema.fields}
+    extra = [c for c in right.columns if c not in on]
+    keys = right.select(*on).distinct()
+    unmatched = left.join(keys, on, "left_anti").select(*left.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra])
+    return matched.unionByName(unmatched)

@@ -29,8 +29,8 @@ def _trusted(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tr.build_trusted(feeds["title_artist_feed"], feeds["api_title_docs"])
 
 
-def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return st.build_star(_trusted(spark, root))
+def _star(spark: SparkSession, root: str, keep=None) -> dict[str, DataFrame]:
+    return st.build_star(_trusted(spark, root), keep)
 
 
 def media_trusted_csv_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -89,12 +89,13 @@ def media_dim_genres(spark: SparkSession, root: str) -> DataFrame:
 
 
 def media_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["fact_table"]
+    return _star(spark, root, st.materialize)["fact_table"]
 
 
 def media_wide(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    return st.media_wide(star["fact_rows"], star["names"])
+    star = _star(spark, root, st.materialize)
+    rows = st.fact_rows(star["titles"], star["cast_keyed"], star["genres_keyed"], star["dim_time"], star["names"])
+    return st.media_wide(rows)
 
 
 def _answer(spark: SparkSession, root: str, name: str) -> DataFrame:

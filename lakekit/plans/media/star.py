@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import popularity, year_of
 from lakekit.operators.keys import sequence_key
-from lakekit.operators.model import lookup_join
+from lakekit.operators.model import expand_join, lookup_join
+from lakekit.session import shared_dir
 
 TITLE_COLS = ["kind", "title_id", "name", "vote_average", "vote_count", "release_year", "feed"]
 
@@ -137,19 +138,31 @@ def _expand(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
-def fact_rows(titles: DataFrame, cast_keyed: DataFrame, genres_keyed: DataFrame, time_dim: DataFrame) -> DataFrame:
-    """Every title version × its credits (or one null) × its genre
-    combinations (or one null), carrying the credit and genre attributes
-    alongside the keys so the wide table needs no second join."""
+def fact_rows(
+    titles: DataFrame,
+    cast_keyed: DataFrame,
+    genres_keyed: DataFrame,
+    time_dim: DataFrame,
+    names: DataFrame | None = None,
+) -> DataFrame:
+    """Every title version × its genre combinations (or one null) × its
+    credits (or one null), carrying the credit and genre attributes with the
+    keys so the wide table needs no second join.
+
+    Everything attached per title (time key, name, genre combinations) is
+    joined while the rows are still one per version and combination; the
+    credits expansion, which multiplies the rows, comes last so its output
+    is never shuffled again.
+    """
     on = ["kind", "title_id"]
     t = titles.select("kind", "title_id", "release_year", "vote_average", "vote_count")
-    credits = cast_keyed.select(
-        *on, "unique_cast_id", F.col("name").alias("cast_name"), "character", "gender"
-    )
-    combos = genres_keyed.select(*on, "unique_genre_id", "genres")
-    rows = _expand(_expand(t, credits, on), combos, on)
     times = time_dim.select(F.col("release_date").alias("release_year"), "unique_time_id")
-    return lookup_join(rows, times, "release_year")
+    t = lookup_join(t, times, "release_year")
+    if names is not None:
+        t = lookup_join(t, names, on)
+    combos = genres_keyed.select(*on, "unique_genre_id", "genres")
+    credits = cast_keyed.select(*on, "unique_cast_id", F.col("name").alias("cast_name"), "character", "gender")
+    return expand_join(_expand(t, combos, on), credits, on)
 
 
 def media_fact(rows: DataFrame) -> DataFrame:
@@ -165,10 +178,10 @@ def title_names(movies: DataFrame, series: DataFrame) -> DataFrame:
     return m.unionByName(s)
 
 
-def media_wide(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """The fact flattened with its dimensions and the computed popularity."""
-    wide = lookup_join(rows, names, ["kind", "title_id"])
-    return wide.select(
+def media_wide(rows: DataFrame) -> DataFrame:
+    """The fact flattened with its dimensions and the computed popularity;
+    ``rows`` come from :func:`fact_rows` called with the title names."""
+    return rows.select(
         "kind",
         "title_id",
         "title_name",
@@ -183,14 +196,29 @@ def media_wide(rows: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def build_star(trusted: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Conformed tables, the five dimensions and the fact, lazily."""
-    titles = conform_titles(trusted["csv_titles"], trusted["api_titles"])
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder and
+    cut its lineage. Used for tables that feed many branches of one plan,
+    such as keyed dimensions, whose key column Spark cannot share between
+    branches."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def build_star(trusted: dict[str, DataFrame], keep=None) -> dict[str, DataFrame]:
+    """Conformed tables, the five dimensions and the fact.
+
+    ``keep`` (for example :func:`materialize`) is applied to the conformed
+    titles and the keyed tables that the fact reuses; by default the whole
+    star stays lazy.
+    """
+    keep = keep or (lambda df: df)
+    titles = keep(conform_titles(trusted["csv_titles"], trusted["api_titles"]))
     credits = conform_credits(trusted["csv_cast"], trusted["api_cast"])
     genres = conform_genres(trusted["csv_titles"], trusted["api_genres"])
-    cast_k = keyed_cast(credits)
-    genres_k = keyed_genres(genres)
-    times = dim_time(titles)
+    cast_k = keep(keyed_cast(credits))
+    genres_k = keep(keyed_genres(genres))
+    times = keep(dim_time(titles))
     rows = fact_rows(titles, cast_k, genres_k, times)
     movies, series = dim_movies(titles), dim_series(titles)
     return {
@@ -205,6 +233,8 @@ def build_star(trusted: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "fact_rows": rows,
         "fact_table": media_fact(rows),
         "names": title_names(movies, series),
+        "cast_keyed": cast_k,
+        "genres_keyed": genres_k,
     }
 
 

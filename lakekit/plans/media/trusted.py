@@ -36,11 +36,9 @@ def kind_folder(path: Column) -> Column:
 
 
 def kind_from_path(path: Column) -> Column:
-    folder = kind_folder(path)
-    expr = None
-    for name, kind in KIND_FOLDERS.items():
-        expr = F.when(folder == name, F.lit(kind)) if expr is None else expr.when(folder == name, F.lit(kind))
-    return expr
+    """Title kind from the dataset folder; the path is parsed once per row."""
+    kinds = F.create_map(*[F.lit(x) for pair in KIND_FOLDERS.items() for x in pair])
+    return F.try_element_at(kinds, F.regexp_extract(path, DATED_FOLDER, 1))
 
 
 def csv_titles(feed: DataFrame, genre: str = CRIME) -> DataFrame:
