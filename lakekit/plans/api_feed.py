@@ -146,7 +146,7 @@ def land_chunked(spark: SparkSession, details: DataFrame, path: str, run_date=RU
     schema = "id bigint, imdb string, name string, release date, vote_count bigint, vote_average double, source_file string"
     back = spark.read.schema(schema + ", kind string, run_date date").json(path)
     back = back.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    return back.groupBy("kind").agg(F.count(F.lit(1)).alias("records"))
+    return sinks.frozen_report(back.groupBy("kind").agg(F.count(F.lit(1)).alias("records")))
 
 
 def _pages(spark, root):

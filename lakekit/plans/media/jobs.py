@@ -75,7 +75,7 @@ def land_raw_feeds(
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    return out
+    return sinks.frozen_report(out)
 
 
 def read_raw_feeds(spark: SparkSession, lake_root: str) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +128,7 @@ def raw_to_trusted_job(spark: SparkSession, lake_root: str) -> DataFrame:
     trusted = tr.build_trusted(feed, docs)
     write_trusted(trusted, lake_root)
     written = read_trusted(spark, lake_root)
-    return trusted_report(written)
+    return sinks.frozen_report(trusted_report(written))
 
 
 def refined_job(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -159,7 +159,7 @@ def refined_report(spark: SparkSession, lake_root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return sinks.frozen_report(out)
 
 
 def answers_job(spark: SparkSession, lake_root: str) -> dict[str, str]:
@@ -213,7 +213,7 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame], lake_root: str,
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    return out
+    return sinks.frozen_report(out)
 
 
 def star_checks(star: dict[str, DataFrame]) -> DataFrame:

@@ -240,3 +240,47 @@ FROM shares s JOIN gap g ON g.era = s.era AND g.gender_label = s.gender_label"""
 GENRE_COMBO_POPULARITY_SQL = f"""WITH {_STAR_CTES}
 SELECT kind, genres, avg(popularity) AS mean_popularity, count(*)::BIGINT AS appearances
 FROM wide WHERE genres IS NOT NULL GROUP BY kind, genres"""
+
+_DATASET = r"""regexp_extract(source_file, '([^/]+)/[0-9]{4}/[0-9]{2}/[0-9]{2}/', 1)"""
+
+MEDIA_LAND_RAW_FEEDS_SQL = f"""
+SELECT 'local' AS origin, 'csv' AS fmt, {_DATASET} AS dataset, {_path_date('source_file')} AS ingest_date,
+       count(*)::BIGINT AS row_count
+FROM title_artist_feed WHERE {_path_date('source_file')} IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'api', 'json', {_DATASET}, {_path_date('source_file')}, count(*)::BIGINT
+FROM api_title_docs WHERE {_path_date('source_file')} IS NOT NULL GROUP BY ALL
+"""
+
+MEDIA_RAW_TO_TRUSTED_JOB_SQL = f"""WITH {_TRUSTED_CTES}
+SELECT 'csv_titles' AS table_name, NULL::DATE AS ingest_date, count(*)::BIGINT AS row_count FROM csv_titles
+UNION ALL SELECT 'csv_cast', NULL::DATE, count(*)::BIGINT FROM csv_cast
+UNION ALL SELECT 'api_titles', ingest_date, count(*)::BIGINT FROM api_titles GROUP BY ingest_date
+UNION ALL SELECT 'api_cast', ingest_date, count(*)::BIGINT FROM api_cast GROUP BY ingest_date
+UNION ALL SELECT 'api_genres', ingest_date, count(*)::BIGINT FROM api_genres GROUP BY ingest_date
+"""
+
+_REFINED_COUNTS = """
+SELECT 'dim_movies' AS table_name, count(*)::BIGINT AS row_count FROM dim_movies
+UNION ALL SELECT 'dim_series', count(*)::BIGINT FROM dim_series
+UNION ALL SELECT 'dim_time', count(*)::BIGINT FROM dim_time
+UNION ALL SELECT 'dim_cast', count(*)::BIGINT FROM cast_keyed
+UNION ALL SELECT 'dim_genres', count(*)::BIGINT FROM genre_keyed
+UNION ALL SELECT 'fact_table', count(*)::BIGINT FROM wide"""
+
+MEDIA_REFINED_JOB_SQL = f"WITH {_STAR_CTES} {_REFINED_COUNTS}"
+
+MEDIA_DAILY_RUN_SQL = f"""{_REFINED_COUNTS.replace("SELECT 'dim_movies'", "SELECT 'dim_movies'")}
+UNION ALL SELECT 'popularity_by_year', count(*)::BIGINT FROM ({POPULARITY_BY_YEAR_SQL})
+UNION ALL SELECT 'top_titles_by_popularity', count(*)::BIGINT FROM ({TOP_TITLES_BY_POPULARITY_SQL})
+UNION ALL SELECT 'top_performers', count(*)::BIGINT FROM ({TOP_PERFORMERS_SQL})
+UNION ALL SELECT 'gender_share_by_era', count(*)::BIGINT FROM ({GENDER_SHARE_BY_ERA_SQL})
+UNION ALL SELECT 'genre_combo_popularity', count(*)::BIGINT FROM ({GENRE_COMBO_POPULARITY_SQL})
+"""
+MEDIA_DAILY_RUN_SQL = f"WITH {_STAR_CTES} {MEDIA_DAILY_RUN_SQL}"
+
+MEDIA_STAR_CHECKS_SQL = """
+SELECT NULL::VARCHAR AS table_name, NULL::VARCHAR AS key_column, NULL::VARCHAR AS key_value,
+       NULL::VARCHAR AS problem, NULL::BIGINT AS n
+WHERE false
+"""

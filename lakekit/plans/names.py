@@ -106,7 +106,7 @@ def profile_job(spark: SparkSession, names: DataFrame, out_dir: str) -> DataFram
     for name, df in outputs.items():
         sinks.write_parquet(df, f"{out_dir}/{name}")
     export_partitioned(spark, names, f"{out_dir}/export_json")
-    return names.agg(F.count(F.lit(1)).alias("row_count"))
+    return sinks.frozen_report(names.agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def names_profile_job(spark: SparkSession, root: str) -> DataFrame:

@@ -42,14 +42,18 @@ FOREIGN_KEYS = [
 
 
 class KeyViolationError(RuntimeError):
-    """Raised by the normalize job when key checks fail; carries the rows."""
+    """Raised by the normalize job when key checks fail.
 
-    def __init__(self, violations: list, orphans: list):
+    ``violations`` and ``orphans`` are the full check results as DataFrames;
+    the message lists a bounded sample of each.
+    """
+
+    def __init__(self, violations: DataFrame, orphans: DataFrame, sample: int = 20):
         self.violations = violations
         self.orphans = orphans
         super().__init__(
-            f"rental key checks failed: {len(violations)} primary-key and {len(orphans)} foreign-key "
-            f"violations, e.g. {(violations + orphans)[:5]}"
+            "rental key checks failed; nothing was written. Primary-key violations (sample): "
+            f"{violations.take(sample)}; foreign-key violations (sample): {orphans.take(sample)}"
         )
 
 
@@ -162,9 +166,9 @@ def normalize_job(spark: SparkSession, wide: DataFrame, out_dir: str, fail_on_vi
     :class:`KeyViolationError` or, with ``fail_on_violation=False``, returns
     the report with ``written`` false."""
     tables = normalize(wide)
-    violations = check_keys(tables).collect()
-    orphans = check_references(tables).collect()
-    written = not violations and not orphans
+    violations = check_keys(tables)
+    orphans = check_references(tables)
+    written = violations.isEmpty() and orphans.isEmpty()
     if written:
         for name, df in tables.items():
             sinks.write_parquet(df, f"{out_dir}/{name}")
@@ -177,7 +181,7 @@ def normalize_job(spark: SparkSession, wide: DataFrame, out_dir: str, fail_on_vi
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out.withColumn("written", F.lit(written))
+    return sinks.frozen_report(out.withColumn("written", F.lit(written)))
 
 
 def dim_sellers(t: dict[str, DataFrame]) -> DataFrame:
@@ -347,11 +351,14 @@ RENTAL_FACT_SQL = f"""WITH {_RENTAL_CTES}
 SELECT l.rental_id, l.customer_id, l.car_id, l.seller_id, i.pickup_date, i.pickup_time, i.return_date, i.return_time,
        i.days, i.daily_rate
 FROM links l LEFT JOIN info i ON i.rental_id = l.rental_id"""
-RENTAL_NORMALIZE_JOB_SQL = f"""WITH {_RENTAL_CTES}
-SELECT 'addresses' AS table_name, count(*)::BIGINT AS row_count, false AS written FROM addresses
-UNION ALL SELECT 'customers', count(*), false FROM customers
-UNION ALL SELECT 'fuels', count(*), false FROM fuels
-UNION ALL SELECT 'cars', count(*), false FROM cars
-UNION ALL SELECT 'sellers', count(*), false FROM sellers
-UNION ALL SELECT 'info', count(*), false FROM info
-UNION ALL SELECT 'links', count(*), false FROM links"""
+RENTAL_NORMALIZE_JOB_SQL = f"""WITH {_RENTAL_CTES},
+ok AS (
+  SELECT (SELECT count(*) FROM ({RENTAL_KEY_VIOLATIONS_SQL})) = 0 AND (SELECT count(*) FROM ({RENTAL_ORPHANS_SQL})) = 0 AS w
+)
+SELECT 'addresses' AS table_name, count(*)::BIGINT AS row_count, (SELECT w FROM ok) AS written FROM addresses
+UNION ALL SELECT 'customers', count(*), (SELECT w FROM ok) FROM customers
+UNION ALL SELECT 'fuels', count(*), (SELECT w FROM ok) FROM fuels
+UNION ALL SELECT 'cars', count(*), (SELECT w FROM ok) FROM cars
+UNION ALL SELECT 'sellers', count(*), (SELECT w FROM ok) FROM sellers
+UNION ALL SELECT 'info', count(*), (SELECT w FROM ok) FROM info
+UNION ALL SELECT 'links', count(*), (SELECT w FROM ok) FROM links"""

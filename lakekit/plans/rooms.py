@@ -69,7 +69,7 @@ def export_and_summarize(spark: SparkSession, rooms: DataFrame, out_dir: str) ->
     parsed = back.withColumns({c: parse_dmy(c) for c in DATE_COLUMNS})
     result = summarize_rooms(parsed)
     result.write.mode("overwrite").json(f"{out_dir}/summary_json")
-    return spark.read.schema(result.schema).json(f"{out_dir}/summary_json")
+    return sinks.frozen_report(spark.read.schema(result.schema).json(f"{out_dir}/summary_json"))
 
 
 def rooms_summary_export(spark: SparkSession, root: str) -> DataFrame:

@@ -77,7 +77,7 @@ def backup(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     stored = spark.read.schema(f"{', '.join(c + ' string' for c in lines.columns)}, run_date date").option(
         "header", True
     ).csv(path)
-    return stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("row_count"))
+    return sinks.frozen_report(stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:

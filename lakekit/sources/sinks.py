@@ -79,3 +79,9 @@ def query_file(spark: SparkSession, path: str, sep: str, sql: str, view: str, ou
     if out is not None:
         result.write.mode("overwrite").json(out)
     return result
+
+
+def frozen_report(df: DataFrame) -> DataFrame:
+    """Materialize a job's small report (one row per table, date or kind)
+    so it keeps its values after a later run replaces the files it counted."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

@@ -44,3 +44,12 @@ def test_media_matches_sql(spark, sf001, name):
 def test_media_matches_sql_on_odd_rows(spark, odd, name):
     sql = getattr(media_sql, name.upper() + "_SQL")
     assert_same(getattr(q, name)(spark, odd), odd, sql)
+
+
+JOBS = ["media_land_raw_feeds", "media_raw_to_trusted_job", "media_refined_job", "media_daily_run", "media_star_checks"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_media_jobs_report_what_sql_counts(spark, sf001, name):
+    sql = getattr(media_sql, name.upper() + "_SQL")
+    assert_same(getattr(q, name)(spark, sf001), sf001, sql)
