@@ -81,7 +81,7 @@ def land_raw_feeds(
 def read_raw_feeds(spark: SparkSession, lake_root: str) -> tuple[DataFrame, DataFrame]:
     """Read both raw feeds back from the raw zone: the delimited feed by
     header with every value as text, the documents with the declared schema."""
-    feed = files.read_delimited(spark, f"{lake_root}/raw/local/csv", sep=",")
+    feed = files.read_delimited(spark, f"{lake_root}/raw/local/csv", sep=",", null_value=sinks.RAW_NULL)
     docs = files.read_json_nested(spark, f"{lake_root}/raw/api/json", API_DOC_SCHEMA)
     return feed, docs
 

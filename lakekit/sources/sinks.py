@@ -7,15 +7,21 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Marks a null cell in landed delimited files, so that null and empty text
+# stay distinct when the files are read back (U+2400, SYMBOL FOR NULL).
+RAW_NULL = "\u2400"
+
+
 def land_raw(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str]) -> None:
     """Store rows untransformed under Hive-style partition folders.
 
     Only the partitions present in ``df`` are replaced; other partitions
-    under ``path`` stay as they were.
+    under ``path`` stay as they were. Delimited files mark nulls with
+    ``RAW_NULL`` and write empty text as a quoted empty field.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.option("header", True).option("escape", '"').option("nullValue", RAW_NULL)
     writer.format(fmt).save(path)
 
 
@@ -45,10 +51,13 @@ def write_json_chunked(df: DataFrame, path: str, max_rows: int = 100, by: Iterab
     writer.json(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str = "") -> None:
     """Headed delimited export; quotes inside quoted values are doubled and
-    nulls are empty fields."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"').csv(path)
+    nulls are written as ``null_value`` (empty fields by default)."""
+    (
+        df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
+        .option("nullValue", null_value).csv(path)
+    )
 
 
 def snapshot_compressed(df: DataFrame, path: str, by: str = "run_date") -> None:

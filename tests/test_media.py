@@ -53,3 +53,9 @@ JOBS = ["media_land_raw_feeds", "media_raw_to_trusted_job", "media_refined_job",
 def test_media_jobs_report_what_sql_counts(spark, sf001, name):
     sql = getattr(media_sql, name.upper() + "_SQL")
     assert_same(getattr(q, name)(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name", ["media_land_raw_feeds", "media_raw_to_trusted_job"])
+def test_media_jobs_on_odd_rows(spark, odd, name):
+    sql = getattr(media_sql, name.upper() + "_SQL")
+    assert_same(getattr(q, name)(spark, odd), odd, sql)
