@@ -113,6 +113,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str | None = "ra
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_k_distinct(df: DataFrame, key: Sequence[str], prefer: Sequence, order: Sequence[Column], k: int,
+                   rank: str = "rank") -> DataFrame:
+    """Keep each key's first row by ``prefer`` (not its best row), then the
+    first ``k`` of those rows in ``order``."""
+    from lakekit.operators.clean import dedup_by_key
+
+    return top_k(dedup_by_key(df, key, prefer), order, k, rank)
+
+
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, rank: str = "rank") -> DataFrame:
     """At most ``n`` rows per group in ``order``, numbered 1..n.
 
@@ -147,7 +156,3 @@ def top_k_sum(values: DataFrame, col: str, k: int) -> DataFrame:
 def page_numbers(rank: Column, page_size: int) -> Column:
     """Page of a 1-based rank with ``page_size`` entries per page."""
     return (F.floor((rank - 1) / page_size) + 1).cast("int")
-
-
-def distinct_count_by(df: DataFrame, by: Iterable[str], name: str = "n") -> DataFrame:
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))

@@ -33,6 +33,26 @@ def attach_key(df: DataFrame, dim: DataFrame, natural_key: Sequence[str] | str)
     return lookup_join(df, dim, natural_key)
 
 
+def either_key_join(df: DataFrame, dim: DataFrame, keys: Sequence[str], kind: str = "kind", key: str = "title_id") -> DataFrame:
+    """Left join on "equal first key or equal second key" where every row
+    sets exactly one of the ``keys`` (for example a movie id or a series id).
+
+    Under that precondition the disjunction equals an equi-join on
+    (which key is set, its value), which Spark can hash-partition; a literal
+    OR condition would force a nested-loop join.
+    """
+    keys = list(keys)
+
+    def tag(frame: DataFrame) -> DataFrame:
+        which = None
+        for k in keys:
+            which = F.when(F.col(k).isNotNull(), F.lit(k)) if which is None else which.when(F.col(k).isNotNull(), F.lit(k))
+        return frame.withColumn(kind, which).withColumn(key, F.coalesce(*[F.col(k) for k in keys]))
+
+    right = tag(dim).drop(*keys)
+    return lookup_join(tag(df), right, [kind, key]).drop(kind, key)
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
     """Non-null foreign-key values of ``child`` without a parent row, with the
     number of child rows holding each. Columns: key_value (text), n."""

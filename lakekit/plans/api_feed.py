@@ -17,6 +17,7 @@ from lakekit.functions.columns import date_from_path
 from lakekit.operators.analyze import page_numbers, top_k
 from lakekit.session import job_dir
 from lakekit.sources import sinks
+from lakekit.operators.nested import attach_details, first_elements
 from lakekit.sources.files import read_result_pages
 from lakekit.sources.tables import read_table
 
@@ -116,7 +117,7 @@ def title_details(pages: DataFrame, docs: DataFrame) -> DataFrame:
         F.col("credits.cast").alias("cast"),
         date_from_path(F.col("source_file")).alias("_landed"),
     )
-    d = d.join(listed, ["kind", "id"], "left_semi")
+    d = attach_details(listed, d, ["kind", "id"])
     landed = F.col("_landed")
     order = F.struct(
         landed.isNull(), -F.unix_date(landed), F.col("vote_count").isNull(), -F.col("vote_count"), F.col("source_file")
@@ -132,7 +133,7 @@ DETAIL_COLUMNS = ["kind", "id", "imdb", "name", "release", "vote_count", "vote_a
 def lead_cast(details: DataFrame, people: DataFrame, n: int = LEAD_CAST) -> DataFrame:
     """Each detailed title with its first ``n`` credits, each carrying the
     performer's birth date and gender from the person records."""
-    firsts = details.select("kind", "id", F.posexplode(F.slice("cast", 1, n)).alias("_p", "c"))
+    firsts = first_elements(details, ["kind", "id"], "cast", n).withColumnRenamed("element", "c")
     persons = people.select(
         F.col("id").alias("_pid"),
         F.when(F.col("birthday").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("birthday", "yyyy-MM-dd")).alias("birthday"),
@@ -142,7 +143,7 @@ def lead_cast(details: DataFrame, people: DataFrame, n: int = LEAD_CAST) -> Data
     elements = joined.select(
         "kind", "id",
         F.struct(
-            (F.col("_p") + 1).cast("int").alias("position"),
+            F.col("position"),
             F.col("c.id").alias("person_id"),
             F.col("c.name").alias("name"),
             F.col("c.character").alias("character"),

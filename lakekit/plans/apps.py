@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import affix_label, parse_double, parse_long, parse_number
-from lakekit.operators.analyze import box_stats, keep_top_groups, numbered, top_k, value_shares
-from lakekit.operators.clean import dedup_by_key
+from lakekit.operators.analyze import box_stats, keep_top_groups, numbered, top_k, top_k_distinct, value_shares
 from lakekit.sources.tables import read_table
 
 MATURE = "Mature 17+"
@@ -69,9 +68,9 @@ def apps_mature_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apps_top_reviews(spark: SparkSession, root: str) -> DataFrame:
-    firsts = dedup_by_key(_clean(spark, root), ["app"], ["row_no"])
-    top = top_k(firsts.where(F.col("reviews").isNotNull()), [F.col("reviews").desc(), F.col("row_no").asc()], 10)
-    return top.select("rank", "app", "reviews")
+    order = [F.col("reviews").desc_nulls_last(), F.col("row_no").asc()]
+    top = top_k_distinct(_clean(spark, root), ["app"], ["row_no"], order, 10)
+    return top.where(F.col("reviews").isNotNull()).select("rank", "app", "reviews")
 
 
 def apps_largest(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import popularity, year_of
+from lakekit.operators.analyze import sorted_string_agg
 from lakekit.operators.keys import sequence_key
 from lakekit.operators.model import expand_join, lookup_join
 from lakekit.session import shared_dir
@@ -63,9 +64,7 @@ def conform_genres(csv_titles: DataFrame, api_genres: DataFrame) -> DataFrame:
     """
     csv = csv_titles.select("kind", "title_id", "genres")
     pairs = api_genres.select("kind", "title_id", "genre_id", "genre_name").distinct()
-    api = pairs.groupBy("kind", "title_id").agg(
-        F.concat_ws(",", F.array_sort(F.collect_list("genre_name"))).alias("genres")
-    )
+    api = sorted_string_agg(pairs, ["kind", "title_id"], "genre_name", ",", "genres")
     return csv.unionByName(api).distinct()
 
 

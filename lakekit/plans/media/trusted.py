@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import date_from_path, parse_double, parse_int, present
 from lakekit.operators.clean import drop_incomplete, nullify_tokens
+from lakekit.operators.nested import explode_children
 
 NULL_TOKEN = "\\N"  # whole-cell null marker of the delimited feed
 EMPTY_QUOTES = '""'  # two quote characters the API uses for an empty text
@@ -111,12 +112,13 @@ def api_titles(docs: DataFrame) -> DataFrame:
 
 def api_cast(docs: DataFrame) -> DataFrame:
     """Trusted API credits: female or male performers with a character."""
-    usable = _usable_docs(docs).select(
+    keyed = _usable_docs(docs).select(
         "kind",
         _title_id().alias("title_id"),
         date_from_path(F.col("source_file")).alias("ingest_date"),
-        F.explode(F.col("credits.cast")).alias("c"),
+        F.col("credits.cast").alias("cast"),
     )
+    usable = explode_children(keyed, ["kind", "title_id", "ingest_date"], "cast", "c")
     rows = usable.select(
         "kind",
         "title_id",
@@ -131,12 +133,13 @@ def api_cast(docs: DataFrame) -> DataFrame:
 
 def api_genres(docs: DataFrame) -> DataFrame:
     """Trusted API genres: one row per title, landing date and genre."""
-    usable = _usable_docs(docs).select(
+    keyed = _usable_docs(docs).select(
         "kind",
         _title_id().alias("title_id"),
         date_from_path(F.col("source_file")).alias("ingest_date"),
-        F.explode("genres").alias("g"),
+        "genres",
     )
+    usable = explode_children(keyed, ["kind", "title_id", "ingest_date"], "genres", "g")
     rows = usable.select(
         "kind", "title_id", "ingest_date", F.col("g.id").alias("genre_id"), F.col("g.name").alias("genre_name")
     )

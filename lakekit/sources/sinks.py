@@ -19,12 +19,24 @@ def land_raw(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str]) ->
     under ``path`` stay as they were. Delimited files mark nulls with
     ``RAW_NULL`` and write empty text as a quoted empty field.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    partition_by = list(partition_by)
+    writer = _grouped(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"').option("nullValue", RAW_NULL)
     writer.format(fmt).save(path)
 
 
+def _grouped(df: DataFrame, by: list[str]) -> DataFrame:
+    """Bring each partition value's rows together before a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small partitions and
+    split a skewed one (a date holding a large share of rows) over several
+    tasks, so a write yields few files per folder without a hot task.
+    """
+    return df.hint("rebalance", *by) if by else df
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace a dataset."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
@@ -33,19 +45,20 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_by_ingest_date(df: DataFrame, path: str, column: str = "ingest_date") -> None:
     """Write Parquet partitioned by landing date; a rerun replaces only the
     dates present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    _grouped(df, [column]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def write_json_partitioned(df: DataFrame, path: str, by: Iterable[str]) -> None:
     """JSON Lines under ``col=value`` folders; those columns leave the records."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).json(path)
+    by = list(by)
+    _grouped(df, by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).json(path)
 
 
 def write_json_chunked(df: DataFrame, path: str, max_rows: int = 100, by: Iterable[str] = ()) -> None:
     """JSON Lines files of at most ``max_rows`` records each; replaces only
     the partitions present when ``by`` is given."""
-    writer = df.write.mode("overwrite").option("maxRecordsPerFile", max_rows)
     by = list(by)
+    writer = _grouped(df, by).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
     if by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by)
     writer.json(path)
@@ -63,7 +76,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str =
 def snapshot_compressed(df: DataFrame, path: str, by: str = "run_date") -> None:
     """Dated, gzip-compressed backup; a rerun replaces only the dates present."""
     (
-        df.write.mode("overwrite")
+        _grouped(df, [by]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .option("header", True)
@@ -73,6 +86,18 @@ def snapshot_compressed(df: DataFrame, path: str, by: str = "run_date") -> None:
     )
 
 
+def load_table(spark: SparkSession, df: DataFrame, name: str, ddl: str, location: str) -> DataFrame:
+    """Create a Parquet table with declared columns at ``location`` (if it
+    does not exist) and insert ``df`` into it by column name list."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
+    view = f"_load_{name}"
+    df.createOrReplaceTempView(view)
+    cols = ", ".join(df.columns)
+    spark.sql(f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
+    return spark.table(name)
+
+
 def sql_view(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
     """Name DataFrames as temporary views and run a Spark SQL query over them."""
     for name, df in tables.items():

@@ -154,3 +154,24 @@ def test_box_stats_match_linear_quantiles(spark):
     r = analyze.box_stats(df, "g", "v").collect()[0]
     assert (r["n"], r["q1"], r["median"], r["q3"]) == (7, 2.0, 3.0, 4.5)
     assert (r["lower_whisker"], r["upper_whisker"], r["outliers"]) == (1.0, 5.0, 1)
+
+
+def test_either_key_join_equals_or_condition(spark):
+    from lakekit.operators.model import either_key_join
+
+    fact = spark.createDataFrame(
+        [("m1", None, 1), (None, "s1", 2), ("x", None, 3), (None, "m1", 4)], "movie_id string, serie_id string, v int"
+    )
+    dim = spark.createDataFrame([("m1", None, "a"), (None, "s1", "b"), (None, "m1", "c"), (None, "s1", "d")],
+                                "movie_id string, serie_id string, name string")
+    got = sorted(map(tuple, either_key_join(fact, dim, ["movie_id", "serie_id"]).collect()), key=str)
+    want = [("m1", None, 1, "a"), (None, "s1", 2, "b"), (None, "s1", 2, "d"), ("x", None, 3, None), (None, "m1", 4, "c")]
+    assert got == sorted(want, key=str)
+
+
+def test_top_k_distinct_keeps_first_row_per_key(spark):
+    from lakekit.operators.analyze import top_k_distinct
+
+    df = spark.createDataFrame([(1, "a", 5), (2, "a", 50), (3, "b", 7), (4, "c", None)], "row_no int, app string, r int")
+    got = top_k_distinct(df, ["app"], ["row_no"], [F.col("r").desc_nulls_last(), F.col("row_no")], 2).collect()
+    assert [(x["rank"], x["app"], x["r"]) for x in got] == [(1, "b", 7), (2, "a", 5)]

@@ -90,3 +90,11 @@ def test_chunked_json_and_sql_over_files(spark):
     out = os.path.join(_dir(), "result")
     res = sinks.query_file(spark, csv, ";", "SELECT count_if(s <> '0') AS n FROM rooms", "rooms", out)
     assert res.collect()[0]["n"] == 1 and glob.glob(f"{out}/*.json")
+
+
+def test_load_table_inserts_by_column_list(spark):
+    loc = os.path.join(_dir(), "tb")
+    df = spark.createDataFrame([("Ana", 1), ("Bia", 2)], "name string, id int")
+    t = sinks.load_table(spark, df, "tb_people_test", "id int, name string", loc)
+    assert sorted(map(tuple, t.collect())) == [(1, "Ana"), (2, "Bia")]
+    spark.sql("DROP TABLE tb_people_test")
