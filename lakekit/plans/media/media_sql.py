@@ -284,3 +284,49 @@ SELECT NULL::VARCHAR AS table_name, NULL::VARCHAR AS key_column, NULL::VARCHAR A
        NULL::VARCHAR AS problem, NULL::BIGINT AS n
 WHERE false
 """
+
+_PICKED = """
+picked AS (
+  SELECT kind, title_id, release_year,
+         CASE WHEN vote_count > 0 AND vote_average IS NOT NULL THEN vote_average * log10(vote_count) END AS popularity
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY kind, title_id ORDER BY vote_count DESC, vote_average DESC,
+           CASE feed WHEN 'csv' THEN 0 ELSE 1 END, name, release_year) AS rn FROM titles
+  ) WHERE rn = 1
+)"""
+
+TOP_PERFORMERS_TITLES_SQL = f"""WITH {_CONFORM_CTES},
+counts AS (
+  SELECT name AS cast_name, count(*)::BIGINT AS titles FROM (
+    SELECT DISTINCT c.kind, c.title_id, c.name FROM credits c
+    WHERE EXISTS (SELECT 1 FROM titles t WHERE t.kind = c.kind AND t.title_id = c.title_id)
+  ) WHERE name IS NOT NULL GROUP BY name
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY titles DESC, cast_name)::INTEGER AS rank FROM counts)
+SELECT rank, cast_name, titles FROM ranked WHERE rank <= 10"""
+
+GENDER_SHARE_BY_ERA_TITLES_SQL = f"""WITH {_CONFORM_CTES}, {_PICKED},
+counts AS (
+  SELECT c.kind, CASE WHEN p.release_year < 2000 THEN 'before_2000' ELSE 'from_2000' END AS era,
+         CASE c.gender WHEN '1' THEN 'actress' ELSE 'actor' END AS gender_label, count(*)::BIGINT AS appearances
+  FROM credits c JOIN picked p ON p.kind = c.kind AND p.title_id = c.title_id
+  WHERE c.gender IN ('1', '2') AND p.release_year IS NOT NULL GROUP BY ALL
+),
+shares AS (SELECT *, appearances / sum(appearances) OVER (PARTITION BY kind, era) AS share FROM counts),
+eras AS (SELECT DISTINCT kind, era FROM counts),
+gap AS (
+  SELECT e.era, l.gender_label,
+         CASE WHEN bool_or(e.kind = 'series') AND bool_or(e.kind = 'movie') THEN
+           coalesce(max(CASE WHEN s.kind = 'series' THEN s.share END), 0)
+           - coalesce(max(CASE WHEN s.kind = 'movie' THEN s.share END), 0) END AS series_minus_movie
+  FROM eras e JOIN (SELECT DISTINCT era, gender_label FROM counts) l ON l.era = e.era
+  LEFT JOIN shares s ON s.kind = e.kind AND s.era = e.era AND s.gender_label = l.gender_label
+  GROUP BY e.era, l.gender_label
+)
+SELECT s.kind, s.era, s.gender_label, s.appearances, s.share, g.series_minus_movie
+FROM shares s JOIN gap g ON g.era = s.era AND g.gender_label = s.gender_label"""
+
+GENRE_COMBO_POPULARITY_TITLES_SQL = f"""WITH {_CONFORM_CTES}, {_PICKED}
+SELECT g.kind, g.genres, avg(p.popularity) AS mean_popularity, count(*)::BIGINT AS titles
+FROM genre_combos g JOIN picked p ON p.kind = g.kind AND p.title_id = g.title_id
+WHERE g.genres IS NOT NULL GROUP BY g.kind, g.genres"""

@@ -127,6 +127,24 @@ def genre_combo_popularity(spark: SparkSession, root: str) -> DataFrame:
     return _answer(spark, root, "genre_combo_popularity")
 
 
+def top_performers_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Performers credited in the most titles (title grain)."""
+    star = _star(spark, root)
+    return ans.top_performers_titles(star["titles"], star["credits"])
+
+
+def gender_share_by_era_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Actress and actor shares of credits per kind and era (title grain)."""
+    star = _star(spark, root)
+    return ans.gender_share_by_era_titles(star["titles"], star["credits"])
+
+
+def genre_combo_popularity_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Mean popularity per kind and genre combination (title grain)."""
+    star = _star(spark, root)
+    return ans.genre_combo_popularity_titles(star["titles"], star["genres"])
+
+
 def media_star_checks(spark: SparkSession, root: str) -> DataFrame:
     """Key checks over the six refined tables written by the refined job."""
     lake = job_dir(spark, "media_lake", root)

@@ -31,6 +31,9 @@ CASES = [
     "top_performers",
     "gender_share_by_era",
     "genre_combo_popularity",
+    "top_performers_titles",
+    "gender_share_by_era_titles",
+    "genre_combo_popularity_titles",
 ]
 
 
