@@ -155,3 +155,48 @@ def build_trusted(feed: DataFrame, docs: DataFrame) -> dict[str, DataFrame]:
         "api_cast": api_cast(docs),
         "api_genres": api_genres(docs),
     }
+
+
+# Declared layout of the earlier API document format: lead cast nested in the
+# title with Portuguese field names, genre ids as text.
+FIRST_LAYOUT_SCHEMA = (
+    "source_file string, kind string, id bigint, title string, original_title string, release_date date, "
+    "name string, original_name string, first_air_date date, origin_country string, genre_ids string, "
+    "popularity double, vote_average double, vote_count bigint, "
+    "cast array<struct<id:bigint, nome:string, personagem:string, data_nascimento:date, sexo_ator:int>>"
+)
+
+
+def first_layout_trusted(docs: DataFrame, keep_empty: bool = False) -> dict[str, DataFrame]:
+    """Trusted titles and lead cast from documents in the earlier layout,
+    keyed by the API's integer id.
+
+    Titles need every column; credits need a female or male performer and
+    every column. As in the later layout, a title without cast gives no rows
+    unless ``keep_empty`` is set.
+    """
+    with_cast = docs if keep_empty else docs.where(F.size("cast") > 0)
+    titles = with_cast.select(
+        "kind",
+        "id",
+        _by_kind("title", "name").alias("name"),
+        _by_kind("original_title", "original_name").alias("original_name"),
+        _by_kind("release_date", "first_air_date").alias("release_date"),
+        "genre_ids",
+        "popularity",
+        "vote_average",
+        "vote_count",
+        date_from_path(F.col("source_file")).alias("ingest_date"),
+    )
+    credits = explode_children(with_cast, ["kind", "id", "source_file"], "cast", "c")
+    cast = credits.select(
+        "kind",
+        "id",
+        F.col("c.id").alias("cast_id"),
+        F.col("c.nome").alias("cast_name"),
+        F.col("c.personagem").alias("cast_character"),
+        F.col("c.data_nascimento").alias("cast_birth_date"),
+        F.col("c.sexo_ator").alias("cast_gender"),
+        date_from_path(F.col("source_file")).alias("ingest_date"),
+    ).where(F.col("cast_gender").isin(1, 2))
+    return {"titles": drop_incomplete(titles).distinct(), "cast": drop_incomplete(cast).distinct()}
