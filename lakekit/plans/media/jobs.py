@@ -86,12 +86,13 @@ def read_raw_feeds(spark: SparkSession, lake_root: str) -> tuple[DataFrame, Data
     return feed, docs
 
 
-def write_trusted(trusted: dict[str, DataFrame], lake_root: str) -> None:
-    """Undated tables are replaced whole; dated ones only on the dates present."""
+def write_trusted(trusted: dict[str, DataFrame], lake_root: str, replace_all: bool = False) -> None:
+    """Undated tables are replaced whole; dated ones only on the dates
+    present, or whole with ``replace_all`` (a rebuild from the whole input)."""
     for name in TRUSTED_TABLES:
         path = f"{lake_root}/trusted/{name}"
         if name in DATED_TABLES:
-            sinks.write_by_ingest_date(trusted[name], path)
+            sinks.write_by_ingest_date(trusted[name], path, replace_all=replace_all)
         else:
             sinks.write_parquet(trusted[name], path)
 

@@ -145,11 +145,17 @@ def genre_combo_popularity_titles(spark: SparkSession, root: str) -> DataFrame:
     return ans.genre_combo_popularity_titles(star["titles"], star["genres"])
 
 
+def _trusted_zone(spark: SparkSession, root: str) -> str:
+    """Write the trusted zone straight from the source tables, which already
+    hold the landed rows, and return the lake folder."""
+    lake = job_dir(spark, "media_refined", root)
+    jobs.write_trusted(_trusted(spark, root), lake, replace_all=True)
+    return lake
+
+
 def media_star_checks(spark: SparkSession, root: str) -> DataFrame:
     """Key checks over the six refined tables written by the refined job."""
-    lake = job_dir(spark, "media_lake", root)
-    jobs.land_raw_feeds(spark, _feeds(spark, root), lake)
-    jobs.raw_to_trusted_job(spark, lake)
+    lake = _trusted_zone(spark, root)
     jobs.refined_job(spark, lake)
     return jobs.star_checks(jobs.read_refined(spark, lake))
 
@@ -166,10 +172,7 @@ def media_raw_to_trusted_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def media_refined_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = job_dir(spark, "media_lake", root)
-    jobs.land_raw_feeds(spark, _feeds(spark, root), lake)
-    jobs.raw_to_trusted_job(spark, lake)
-    return jobs.refined_job(spark, lake)
+    return jobs.refined_job(spark, _trusted_zone(spark, root))
 
 
 def landing_dates(feeds: dict[str, DataFrame]) -> list:

@@ -20,8 +20,6 @@ from lakekit.operators.keys import sequence_key
 from lakekit.operators.model import expand_join, lookup_join
 from lakekit.session import shared_dir
 
-TITLE_COLS = ["kind", "title_id", "name", "vote_average", "vote_count", "release_year", "feed"]
-
 # Text codes of performer gender in the conformed credits.
 GENDER_CODES = {"actress": "1", "actor": "2"}
 

@@ -42,10 +42,11 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def write_by_ingest_date(df: DataFrame, path: str, column: str = "ingest_date") -> None:
+def write_by_ingest_date(df: DataFrame, path: str, column: str = "ingest_date", replace_all: bool = False) -> None:
     """Write Parquet partitioned by landing date; a rerun replaces only the
-    dates present in ``df``."""
-    _grouped(df, [column]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    dates present in ``df`` (or the whole dataset with ``replace_all``)."""
+    mode = "static" if replace_all else "dynamic"
+    _grouped(df, [column]).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
 
 
 def write_json_partitioned(df: DataFrame, path: str, by: Iterable[str]) -> None:
