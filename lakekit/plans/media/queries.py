@@ -29,7 +29,7 @@ def _trusted(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tr.build_trusted(feeds["title_artist_feed"], feeds["api_title_docs"])
 
 
-def _star(spark: SparkSession, root: str, keep=None) -> dict[str, DataFrame]:
+def _star(spark: SparkSession, root: str, keep=None) -> st.Star:
     return st.build_star(_trusted(spark, root), keep)
 
 
@@ -98,13 +98,10 @@ def media_wide(spark: SparkSession, root: str) -> DataFrame:
     return st.media_wide(rows)
 
 
-def _answer(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return ans.all_answers(_star(spark, root))[name]
-
-
 def popularity_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: how the popularity of crime titles changed over the years."""
-    return _answer(spark, root, "popularity_by_year")
+    star = _star(spark, root)
+    return ans.popularity_by_year(star["titles"], star["credits"], star["genres"])
 
 
 def popularity_by_year_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -112,19 +109,23 @@ def popularity_by_year_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_titles_by_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return _answer(spark, root, "top_titles_by_popularity")
+    star = _star(spark, root)
+    return ans.top_titles_by_popularity(star["titles"], star["names"])
 
 
 def top_performers(spark: SparkSession, root: str) -> DataFrame:
-    return _answer(spark, root, "top_performers")
+    star = _star(spark, root)
+    return ans.top_performers(star["titles"], star["credits"], star["genres"])
 
 
 def gender_share_by_era(spark: SparkSession, root: str) -> DataFrame:
-    return _answer(spark, root, "gender_share_by_era")
+    star = _star(spark, root)
+    return ans.gender_share_by_era(star["titles"], star["credits"], star["genres"])
 
 
 def genre_combo_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return _answer(spark, root, "genre_combo_popularity")
+    star = _star(spark, root)
+    return ans.genre_combo_popularity(star["titles"], star["credits"], star["genres"])
 
 
 def top_performers_titles(spark: SparkSession, root: str) -> DataFrame:

@@ -202,37 +202,68 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def build_star(trusted: dict[str, DataFrame], keep=None) -> dict[str, DataFrame]:
-    """Conformed tables, the five dimensions and the fact.
+class Star:
+    """The conformed tables, dimensions and fact of one trusted zone.
 
-    ``keep`` (for example :func:`materialize`) is applied to the conformed
-    titles and the keyed tables that the fact reuses; by default the whole
-    star stays lazy.
+    Each table is built on first access, so a query that needs only the
+    conformed titles does not pay for analysing the fact's plan. ``keep``
+    (for example :func:`materialize`) is applied to the conformed titles and
+    the keyed cast and genre tables, which the fact reads several times.
     """
-    keep = keep or (lambda df: df)
-    titles = keep(conform_titles(trusted["csv_titles"], trusted["api_titles"]))
-    credits = conform_credits(trusted["csv_cast"], trusted["api_cast"])
-    genres = conform_genres(trusted["csv_titles"], trusted["api_genres"])
-    cast_k = keep(keyed_cast(credits))
-    genres_k = keep(keyed_genres(genres))
-    times = keep(dim_time(titles))
-    rows = fact_rows(titles, cast_k, genres_k, times)
-    movies, series = dim_movies(titles), dim_series(titles)
-    return {
-        "titles": titles,
-        "credits": credits,
-        "genres": genres,
-        "dim_movies": movies,
-        "dim_series": series,
-        "dim_time": times,
-        "dim_cast": dim_cast(cast_k),
-        "dim_genres": dim_genres(genres_k),
-        "fact_rows": rows,
-        "fact_table": media_fact(rows),
-        "names": title_names(movies, series),
-        "cast_keyed": cast_k,
-        "genres_keyed": genres_k,
-    }
+
+    def __init__(self, trusted: dict[str, DataFrame], keep=None):
+        self._trusted = trusted
+        self._keep = keep or (lambda df: df)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = getattr(self, "_" + name)()
+        return self._built[name]
+
+    def _titles(self):
+        return self._keep(conform_titles(self._trusted["csv_titles"], self._trusted["api_titles"]))
+
+    def _credits(self):
+        return conform_credits(self._trusted["csv_cast"], self._trusted["api_cast"])
+
+    def _genres(self):
+        return conform_genres(self._trusted["csv_titles"], self._trusted["api_genres"])
+
+    def _cast_keyed(self):
+        return self._keep(keyed_cast(self["credits"]))
+
+    def _genres_keyed(self):
+        return self._keep(keyed_genres(self["genres"]))
+
+    def _dim_time(self):
+        return dim_time(self["titles"])
+
+    def _dim_movies(self):
+        return dim_movies(self["titles"])
+
+    def _dim_series(self):
+        return dim_series(self["titles"])
+
+    def _dim_cast(self):
+        return dim_cast(self["cast_keyed"])
+
+    def _dim_genres(self):
+        return dim_genres(self["genres_keyed"])
+
+    def _fact_rows(self):
+        return fact_rows(self["titles"], self["cast_keyed"], self["genres_keyed"], self["dim_time"])
+
+    def _fact_table(self):
+        return media_fact(self["fact_rows"])
+
+    def _names(self):
+        return title_names(self["dim_movies"], self["dim_series"])
+
+
+def build_star(trusted: dict[str, DataFrame], keep=None) -> Star:
+    """Conformed tables, the five dimensions and the fact, built on demand."""
+    return Star(trusted, keep)
 
 
 def star_from_dims(titles: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
