@@ -60,18 +60,20 @@ def land_raw_feeds(
     those landing dates are written (and replaced). Returns one row per
     (origin, dataset, ingest_date) with the rows landed there.
     """
-    reports = []
+    reports, writes = [], {}
     for name, df in feeds.items():
         origin, fmt = FEEDS[name]
         keyed = _with_landing_keys(df).where(F.col("ingest_date").isNotNull())
         if run_dates is not None:
             keyed = keyed.where(F.col("ingest_date").isin([F.lit(d).cast("date") for d in run_dates]))
-        sinks.land_raw(keyed, f"{lake_root}/raw/{origin}/{fmt}", fmt, ["dataset", "ingest_date"])
+        path = f"{lake_root}/raw/{origin}/{fmt}"
+        writes[name] = lambda keyed=keyed, path=path, fmt=fmt: sinks.land_raw(keyed, path, fmt, ["dataset", "ingest_date"])
         reports.append(
             keyed.groupBy("dataset", "ingest_date")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(origin).alias("origin"), F.lit(fmt).alias("fmt"), "dataset", "ingest_date", "row_count")
         )
+    sinks.write_all(writes)
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -89,12 +91,13 @@ def read_raw_feeds(spark: SparkSession, lake_root: str) -> tuple[DataFrame, Data
 def write_trusted(trusted: dict[str, DataFrame], lake_root: str, replace_all: bool = False) -> None:
     """Undated tables are replaced whole; dated ones only on the dates
     present, or whole with ``replace_all`` (a rebuild from the whole input)."""
-    for name in TRUSTED_TABLES:
+    def writer(name: str):
         path = f"{lake_root}/trusted/{name}"
         if name in DATED_TABLES:
-            sinks.write_by_ingest_date(trusted[name], path, replace_all=replace_all)
-        else:
-            sinks.write_parquet(trusted[name], path)
+            return lambda: sinks.write_by_ingest_date(trusted[name], path, replace_all=replace_all)
+        return lambda: sinks.write_parquet(trusted[name], path)
+
+    sinks.write_all({name: writer(name) for name in TRUSTED_TABLES})
 
 
 def read_trusted(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
@@ -139,8 +142,8 @@ def refined_job(spark: SparkSession, lake_root: str) -> DataFrame:
     trusted = read_trusted(spark, lake_root)
     star = st.build_star(trusted)
     refined = f"{lake_root}/refined"
-    for name in REFINED_TABLES[:-1]:
-        sinks.write_parquet(star[name], f"{refined}/{name}")
+    dims = {name: star[name] for name in REFINED_TABLES[:-1]}
+    sinks.write_all({name: (lambda df=df, name=name: sinks.write_parquet(df, f"{refined}/{name}")) for name, df in dims.items()})
     dims = {name: spark.read.parquet(f"{refined}/{name}") for name in REFINED_TABLES[:-1]}
     fact = st.star_from_dims(star["titles"], dims)["fact_table"]
     sinks.write_parquet(fact, f"{refined}/fact_table")
@@ -175,11 +178,9 @@ def answers_job(spark: SparkSession, lake_root: str) -> dict[str, str]:
         "credits": st._with_title_key(refined["dim_cast"]),
         "genres": st._with_title_key(refined["dim_genres"]),
     }
-    paths = {}
-    for name, df in ans.all_answers(star).items():
-        path = f"{lake_root}/answers/{name}"
-        sinks.write_parquet(df, path)
-        paths[name] = path
+    answers = ans.all_answers(star)
+    paths = {name: f"{lake_root}/answers/{name}" for name in answers}
+    sinks.write_all({name: (lambda df=df, p=paths[name]: sinks.write_parquet(df, p)) for name, df in answers.items()})
     return paths
 
 

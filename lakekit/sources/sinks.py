@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,3 +120,21 @@ def frozen_report(df: DataFrame) -> DataFrame:
     """Materialize a job's small report (one row per table, date or kind)
     so it keeps its values after a later run replaces the files it counted."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def write_all(writes: Mapping[str, Callable[[], None]], parallel: int = 4) -> None:
+    """Run independent writes as concurrent Spark jobs.
+
+    Each entry writes one table. Spark schedules jobs submitted from
+    different threads side by side, so small stages of one table do not
+    leave the cluster idle while another table waits its turn. The first
+    failure is raised after all writes have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+    for name, fut in futures.items():
+        err = fut.exception()
+        if err is not None:
+            raise RuntimeError(f"writing {name} failed") from err
