@@ -205,7 +205,13 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame], lake_root: str,
     write_trusted(trusted, lake_root)
     refined_job(spark, lake_root)
     paths = answers_job(spark, lake_root)
+    written = read_trusted(spark, lake_root)
+    trusted_counts = [
+        written[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n in TRUSTED_TABLES
+    ]
     reports = [
+        *trusted_counts,
         refined_report(spark, lake_root),
         *[
             spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")

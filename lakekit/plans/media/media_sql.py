@@ -270,7 +270,12 @@ UNION ALL SELECT 'fact_table', count(*)::BIGINT FROM wide"""
 
 MEDIA_REFINED_JOB_SQL = f"WITH {_STAR_CTES} {_REFINED_COUNTS}"
 
-MEDIA_DAILY_RUN_SQL = f"""{_REFINED_COUNTS.replace("SELECT 'dim_movies'", "SELECT 'dim_movies'")}
+MEDIA_DAILY_RUN_SQL = f"""{_REFINED_COUNTS}
+UNION ALL SELECT 'csv_titles', count(*)::BIGINT FROM csv_titles
+UNION ALL SELECT 'csv_cast', count(*)::BIGINT FROM csv_cast
+UNION ALL SELECT 'api_titles', count(*)::BIGINT FROM api_titles
+UNION ALL SELECT 'api_cast', count(*)::BIGINT FROM api_cast
+UNION ALL SELECT 'api_genres', count(*)::BIGINT FROM api_genres
 UNION ALL SELECT 'popularity_by_year', count(*)::BIGINT FROM ({POPULARITY_BY_YEAR_SQL})
 UNION ALL SELECT 'top_titles_by_popularity', count(*)::BIGINT FROM ({TOP_TITLES_BY_POPULARITY_SQL})
 UNION ALL SELECT 'top_performers', count(*)::BIGINT FROM ({TOP_PERFORMERS_SQL})
