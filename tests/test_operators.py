@@ -175,3 +175,38 @@ def test_top_k_distinct_keeps_first_row_per_key(spark):
     df = spark.createDataFrame([(1, "a", 5), (2, "a", 50), (3, "b", 7), (4, "c", None)], "row_no int, app string, r int")
     got = top_k_distinct(df, ["app"], ["row_no"], [F.col("r").desc_nulls_last(), F.col("row_no")], 2).collect()
     assert [(x["rank"], x["app"], x["r"]) for x in got] == [(1, "b", 7), (2, "a", 5)]
+
+
+def test_hot_key_expansion_is_spread_over_tasks(spark):
+    # one key holds most rows on both sides
+    left = spark.createDataFrame([("h", i) for i in range(50)] + [(f"k{i}", i) for i in range(20)], "k string, a int")
+    right = spark.createDataFrame([("h", j) for j in range(400)] + [(f"k{i}", i) for i in range(20)], "k string, b int")
+    out = expand_join(left, right, ["k"], max_pairs=2000, max_splits=16)
+    hot = out.where("k = 'h'")
+    assert hot.count() == 50 * 400
+    # as on large inputs: no broadcast and no merging of small partitions
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        tasks = hot.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert tasks > 1
+
+
+def test_row_choice_per_key_aggregates_partially(spark):
+    df = spark.createDataFrame([(1, 5, 1), (1, 7, 2), (2, 1, 3)], "k int, v int, r int")
+    plan = latest_per_key(df, "k", [-F.col("v"), F.col("r")])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan
+    plan = dedup_by_key(df, ["k"], ["r"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan
