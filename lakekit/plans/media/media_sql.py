@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the media-lake queries.
+"""Expected-result SQL (DuckDB dialect) for the media-lake queries.
 
 Each constant states in plain SQL what the matching query returns, over the
 source tables ``title_artist_feed`` and ``api_title_docs`` registered as

@@ -1,4 +1,4 @@
-"""Media-lake queries agree with their reference SQL on the scale tables and
+"""Media-lake queries agree with their expected-result SQL on the scale tables and
 on the odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations

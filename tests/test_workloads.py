@@ -1,4 +1,4 @@
-"""Side-workload queries agree with their reference SQL on the scale tables
+"""Side-workload queries agree with their expected-result SQL on the scale tables
 and on the odd tables (nulls, repeated rows and keys)."""
 
 from __future__ import annotations
