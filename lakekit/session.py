@@ -36,20 +36,25 @@ def shared_dir(spark: SparkSession) -> str:
     cluster session must name one, because executors cannot see a
     machine-local folder.
     """
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        context = None
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir()
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir() or conf_dir
-    master = spark.sparkContext.master
+        if context is not None:
+            context.setCheckpointDir(conf_dir)
+        return conf_dir
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="lakekit-shared-")
-    spark.sparkContext.setCheckpointDir(local)
+    if context is not None:
+        context.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
-    return spark.sparkContext.getCheckpointDir() or local
+    return local
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

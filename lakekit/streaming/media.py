@@ -11,8 +11,8 @@ adds nothing; a replayed batch produces the same dates again.
 from __future__ import annotations
 
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakekit.plans.media.jobs import API_DOC_SCHEMA
 from lakekit.plans.media.trusted import api_titles
@@ -23,19 +23,21 @@ TITLE_COLUMNS = [
 ]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _stored(spark: SparkSession, sink: str) -> DataFrame | None:
+    """The sink's rows, or None before the first batch has written it."""
+    try:
+        return spark.read.parquet(sink)
+    except AnalysisException:
+        return None
 
 
 def _update(spark: SparkSession, sink: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = api_titles(batch).select(*TITLE_COLUMNS)
-        if _exists(spark, sink):
+        existing = _stored(spark, sink)
+        if existing is not None:
             dates = fresh.select("ingest_date").distinct()
-            stored = spark.read.parquet(sink).join(dates, "ingest_date", "left_semi").select(*TITLE_COLUMNS)
+            stored = existing.join(dates, "ingest_date", "left_semi").select(*TITLE_COLUMNS)
             merged = stored.unionByName(fresh).distinct()
         else:
             merged = fresh.distinct()
