@@ -89,13 +89,14 @@ def read_raw_feeds(spark: SparkSession, lake_root: str) -> tuple[DataFrame, Data
 
 
 def write_trusted(trusted: dict[str, DataFrame], lake_root: str, replace_all: bool = False) -> None:
-    """Undated tables are replaced whole; dated ones only on the dates
-    present, or whole with ``replace_all`` (a rebuild from the whole input)."""
+    """Undated tables (movies and series, one folder per kind) are replaced
+    whole; dated ones only on the dates present, or whole with
+    ``replace_all`` (a rebuild from the whole input)."""
     def writer(name: str):
         path = f"{lake_root}/trusted/{name}"
         if name in DATED_TABLES:
             return lambda: sinks.write_by_ingest_date(trusted[name], path, replace_all=replace_all)
-        return lambda: sinks.write_parquet(trusted[name], path)
+        return lambda: sinks.write_parquet(trusted[name], path, ["kind"])
 
     sinks.write_all({name: writer(name) for name in TRUSTED_TABLES})
 

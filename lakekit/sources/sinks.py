@@ -37,9 +37,14 @@ def _grouped(df: DataFrame, by: list[str]) -> DataFrame:
     return df.hint("rebalance", *by) if by else df
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace a dataset."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
+    """Replace a dataset, optionally with one folder per value of
+    ``partition_by``."""
+    by = list(partition_by)
+    writer = _grouped(df, by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.parquet(path)
 
 
 def write_by_ingest_date(df: DataFrame, path: str, column: str = "ingest_date", replace_all: bool = False) -> None:
