@@ -210,3 +210,12 @@ def test_row_choice_per_key_aggregates_partially(spark):
     assert "partial_min_by" in plan
     plan = dedup_by_key(df, ["k"], ["r"])._jdf.queryExecution().executedPlan().toString()
     assert "partial_min_by" in plan
+
+
+def test_sequence_key_with_a_dominant_leading_value(spark):
+    # a third of the rows share the first order column
+    rows = [("same", i) for i in range(700)] + [(f"v{i:04d}", i) for i in range(1400)]
+    df = spark.createDataFrame(rows, "a string, b int").repartition(5)
+    keyed = sorted((r["k"], r["a"], r["b"]) for r in sequence_key(df, ["a", "b"], "k", ranges=6).collect())
+    ordered = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
+    assert [(a, b) for _, a, b in keyed] == ordered and [k for k, _, _ in keyed] == list(range(1, len(rows) + 1))
