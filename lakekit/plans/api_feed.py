@@ -57,14 +57,16 @@ def discover_titles(
     latest occurrence, non-adult non-video titles of ``genre`` released by
     ``as_of``, ranked by votes and cut into pages."""
     rows = read_result_pages(pages, PAGE_COLUMNS)
+    # The largest recency wins: latest fetch, then largest file name, then
+    # largest page, then smallest position; a missing value ranks lowest.
+    recency = F.struct(
+        F.col("fetched_at").isNotNull().alias("has_fetched_at"), F.col("fetched_at"),
+        F.col("source_file").isNotNull().alias("has_source_file"), F.col("source_file"),
+        F.col("page").isNotNull().alias("has_page"), F.col("page"),
+        (-F.col("position")).alias("earlier_position"),
+    )
     occ = rows.select(
-        "kind", "id", "title", "vote_count", "adult", "video", "genre_ids", "release_date",
-        F.struct(
-            F.col("fetched_at").isNotNull().alias("a"), F.col("fetched_at").alias("b"),
-            F.col("source_file").isNotNull().alias("c"), F.col("source_file").alias("d"),
-            F.col("page").isNotNull().alias("e"), F.col("page").alias("f"),
-            (-F.col("position")).alias("g"),
-        ).alias("_recency"),
+        "kind", "id", "title", "vote_count", "adult", "video", "genre_ids", "release_date", recency.alias("_recency"),
     )
     best = occ.groupBy("kind", "id").agg(
         F.max_by(F.struct("title", "vote_count", "adult", "video", "genre_ids", "release_date"), "_recency").alias("c")
