@@ -176,8 +176,8 @@ def answers_job(spark: SparkSession, lake_root: str) -> dict[str, str]:
     star = {
         "titles": titles,
         "names": st.title_names(refined["dim_movies"], refined["dim_series"]),
-        "credits": st._with_title_key(refined["dim_cast"]),
-        "genres": st._with_title_key(refined["dim_genres"]),
+        "credits": st.with_title_key(refined["dim_cast"]),
+        "genres": st.with_title_key(refined["dim_genres"]),
     }
     answers = ans.all_answers(star)
     paths = {name: f"{lake_root}/answers/{name}" for name in answers}

@@ -114,7 +114,7 @@ def dim_genres(keyed: DataFrame) -> DataFrame:
     return keyed.select("unique_genre_id", *_split_ids(keyed), "genres")
 
 
-def _with_title_key(dim: DataFrame) -> DataFrame:
+def with_title_key(dim: DataFrame) -> DataFrame:
     """Recover (kind, title_id) from a dimension's movie/series id pair."""
     kind = F.when(F.col("movie_id").isNotNull(), F.lit("movie")).otherwise(F.lit("series"))
     return dim.withColumn("kind", kind).withColumn("title_id", F.coalesce("movie_id", "serie_id"))
@@ -269,7 +269,7 @@ def build_star(trusted: dict[str, DataFrame], keep=None) -> Star:
 def star_from_dims(titles: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Fact rows rebuilt from already written dimensions, so the fact's keys
     are exactly the keys stored in those dimensions."""
-    cast_k = _with_title_key(dims["dim_cast"])
-    genres_k = _with_title_key(dims["dim_genres"])
+    cast_k = with_title_key(dims["dim_cast"])
+    genres_k = with_title_key(dims["dim_genres"])
     rows = fact_rows(titles, cast_k, genres_k, dims["dim_time"])
     return {"fact_rows": rows, "fact_table": media_fact(rows)}
