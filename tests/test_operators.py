@@ -219,3 +219,15 @@ def test_sequence_key_with_a_dominant_leading_value(spark):
     keyed = sorted((r["k"], r["a"], r["b"]) for r in sequence_key(df, ["a", "b"], "k", ranges=6).collect())
     ordered = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
     assert [(a, b) for _, a, b in keyed] == ordered and [k for k, _, _ in keyed] == list(range(1, len(rows) + 1))
+
+
+def test_text_length_and_completed_years(spark):
+    df = spark.createDataFrame(
+        [("ação", datetime.date(1992, 6, 1)), ("x" * 26, datetime.date(1992, 6, 2)), (None, None)], "t string, d date"
+    )
+    got = [tuple(r) for r in df.select(C.text_length("t"), C.years_since("d", datetime.date(2024, 6, 1))).collect()]
+    assert got == [(4, 32), (26, 31), (None, None)]
+    dec = spark.createDataFrame([(1959,), (1960,), (2024,)], "y int").select(C.decade("y")).collect()
+    assert [r[0] for r in dec] == [1950, 1960, 2020]
+    pop = spark.createDataFrame([(8.0, 100), (8.0, 0), (None, 10), (5.0, None)], "a double, v bigint")
+    assert [r[0] for r in pop.select(C.popularity("a", "v")).collect()] == [16.0, None, None, None]
