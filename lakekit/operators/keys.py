@@ -29,13 +29,16 @@ def sequence_key(df: DataFrame, order, name: str, start: int = 1, ranges: int |
     cols = _order_columns(order)
     spark = df.sparkSession
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(n, *cols)
     tagged = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
+        ranged.sortWithinPartitions(*cols)
         .withColumn("_seq_id", F.monotonically_increasing_id())
         .withColumn("_seq_part", F.shiftright(F.col("_seq_id"), _PART_BITS))
     )
-    counts = tagged.groupBy("_seq_part").agg(F.count(F.lit(1)).alias("_seq_n"))
+    # Counting rows per range needs no order, so this branch skips the sort.
+    counts = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_seq_part")).agg(
+        F.count(F.lit(1)).alias("_seq_n")
+    )
     earlier = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_seq_part", F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_off"))
     local = F.col("_seq_id") - F.shiftleft(F.col("_seq_part"), _PART_BITS)
