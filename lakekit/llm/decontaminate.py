@@ -10,11 +10,13 @@ cursors advance together, so the scan runs on arrays.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,16 +126,17 @@ def build_patterns(items: list[tuple[str, str]]) -> list[Patterns]:
     return [Patterns(width, strings, hashes) for width, strings in sorted(found.items())]
 
 
-def _scan(docs: DataFrame, patterns) -> DataFrame:
+def _scan(docs: DataFrame, patterns: Broadcast) -> DataFrame:
     """Per document: number of words, the positions of those hit, and the items found."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: list[Patterns] = pickle.loads(patterns.value)
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
                 words = Words(data, offsets)
                 hit = np.zeros(len(words.hash), bool)
                 items: dict[int, set] = defaultdict(set)
-                for group in patterns.value:
+                for group in groups:
                     for at, names in group.find(words):
                         hit[at : at + group.width] = True
                         items[int(np.searchsorted(words.text, at, "right")) - 1] |= names
@@ -174,7 +177,7 @@ def contamination(
     scans = None
     for share in range(shares):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(shares)) == share)
-        patterns = spark.sparkContext.broadcast(build_patterns([tuple(r) for r in own.collect()]))
+        patterns = spark.sparkContext.broadcast(cloudpickle.dumps(build_patterns([tuple(r) for r in own.collect()])))
         found = _scan(texts, patterns)
         scans = found if scans is None else scans.union(found)
     merged = scans.groupBy("id").agg(
