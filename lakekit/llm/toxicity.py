@@ -53,12 +53,16 @@ class Classifier:
     weights: dict[str, float]
     intercept: float
 
+    def __post_init__(self) -> None:
+        self.heads = {v[:3] for v in self.weights}
+
     def votes(self, text: str | None) -> list[str]:
         """The voters that fire on a text, sorted."""
         known = self.weights.keys()
         found = set()
         for word in set(words_of(text)):
-            found.update(known & set(signs_of(word)))
+            if f"{word}$"[:3] in self.heads:  # few words begin like a voter
+                found.update(s for s in signs_of(word) if s in known)
         return sorted(found)
 
     def score(self, text: str | None) -> float:
@@ -108,11 +112,10 @@ def _counts(docs: DataFrame, known: set[str] | None) -> DataFrame:
             pairs: Counter = Counter()
             for text in batch.column(0).to_pylist():
                 words = words_of(text)
-                found = {(s, before) for before, w in zip(["", *words], words, strict=False) for s in signs_of(w)}
                 if known is None:
-                    pairs.update(found)
+                    pairs.update({(s, before) for before, w in zip(["", *words], words, strict=False) for s in signs_of(w)})
                 else:
-                    pairs.update((s, "") for s in {s for s, _ in found} & known)
+                    pairs.update({(s, "") for w in set(words) for s in signs_of(w) if s in known})
             signs, befores = zip(*pairs, strict=True) if pairs else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(signs, pa.string()), pa.array(befores, pa.string()), pa.array(list(pairs.values()), pa.int64())],
