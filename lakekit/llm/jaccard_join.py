@@ -113,14 +113,14 @@ def signatures(keys: np.ndarray, first: np.ndarray, percent: int = PERCENT) -> t
     return np.concatenate(texts), np.concatenate(values)
 
 
-def _sketch(docs: DataFrame, percent: int) -> DataFrame:
+def _sketch(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """Per document: set size, the smallest id in its batch that has the same set, and, for that one, signatures."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, end, data, offsets in text_slices(batch.column(1)):
-                keys, first = shingle_sets(data, offsets)
+                keys, first = shingle_sets(data, offsets, width)
                 size, own = np.diff(first), ids[row:end]
                 twin: dict[bytes, int] = {}
                 sets = [keys[first[i] : first[i + 1]].tobytes() for i in range(end - row)]
@@ -202,7 +202,7 @@ def join_region(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT)
         group[np.isin(group, np.unique(group[near]))] = group[pivot]
 
 
-def _join_regions(members: DataFrame, percent: int) -> DataFrame:
+def _join_regions(members: DataFrame, percent: int, width: int) -> DataFrame:
     """Links (``a``, ``b``) within each region; rows of one region follow each other."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +217,7 @@ def _join_regions(members: DataFrame, percent: int) -> DataFrame:
             keys = list(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
             names = batch.column(3).to_pylist()
             for row, end, data, offsets in text_slices(batch.column(4)):
-                found, first = shingle_sets(data, offsets)
+                found, first = shingle_sets(data, offsets, width)
                 for i in range(row, end):
                     if keys[i] != region:
                         yield finish()
@@ -229,18 +229,20 @@ def _join_regions(members: DataFrame, percent: int) -> DataFrame:
     return members.mapInArrow(join, "a long, b long")
 
 
-def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+def similar_components(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, width: int = SHINGLE
+) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     Words are lower-cased in A-Z and separated by white space; a set holds the
-    distinct runs of three words, or the whole sequence of fewer. Two documents
+    distinct runs of ``width`` words, or the whole sequence of fewer. Two documents
     link when 100 times the intersection is at least ``percent`` times the
     union. A null text or one without words has no shingles and no link. Ids
     are integers; rows without one are ignored. Sets are compared by 64-bit
     hashes of their shingles.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketch(texts, percent), "sketches")
+    sketches = stored(_sketch(texts, percent, width), "sketches")
     owners = sketches.select("id", F.explode("signatures").alias("signature"))
     pivots = owners.groupBy("signature").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last").drop("last")
     near = owners.join(pivots, "signature").where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
@@ -258,7 +260,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .repartition("root", "low", "high")
         .sortWithinPartitions("root", "low", "high")
     )
-    linked = components(_join_regions(rows, percent))
+    linked = components(_join_regions(rows, percent, width))
     return (
         sketches.select("id", "size", F.col("twin"))
         .join(linked.withColumnRenamed("id", "twin"), "twin", "left")
@@ -266,9 +268,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, width: int = SHINGLE
+) -> DataFrame:
     """One document of every group of similar ones, that with the smallest id; all columns kept."""
-    groups = similar_components(docs, id_col, text_col, percent)
+    groups = similar_components(docs, id_col, text_col, percent, width)
     return docs.join(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti").select(*docs.columns)
 
 
