@@ -160,28 +160,23 @@ def judge(block: Block, text: str) -> bool | None:
 
 
 def settle(labels: list[bool | None], blocks: list[Block]) -> list[bool]:
-    """Second pass: an open block is good if the nearest decided neighbours are.
+    """Second pass: an open block takes the label of the nearest decided neighbour, a heading that of the next one.
 
-    Where they differ, the one inside the same article decides; a heading
-    follows the block below it. With no decided neighbour, only text inside an
-    article is good.
+    Blocks beside the article say nothing about it and are passed over. Inside
+    an article element, an open block stays unless both neighbours are bad;
+    with no decided neighbour at all, only such a block is good.
     """
-    n = len(labels)
-    before, after = [None] * n, [None] * n
-    for order, found in ((range(n), before), (range(n - 1, -1, -1), after)):
-        last = None
-        for i in order:
-            found[i] = last
-            last = i if labels[i] is not None else last
-    out = []
+    decided = [i for i, label in enumerate(labels) if label is not None and not blocks[i].side]
+    out, at = [], 0
     for i, label in enumerate(labels):
+        while at < len(decided) and decided[at] < i:
+            at += 1
         if label is None:
-            near = [j for j in (before[i], after[i]) if j is not None and blocks[j].article == blocks[i].article]
-            if blocks[i].heading and after[i] is not None and after[i] in near:
-                near = [after[i]]
-            label = all(labels[j] for j in near) if near else blocks[i].article
-            if blocks[i].article and not label:
-                label = any(labels[j] for j in near) or all(blocks[j].side for j in near)
+            before, after = decided[at - 1 : at] if at else [], decided[at : at + 1]
+            near = sorted(before + after, key=lambda j: abs(j - i))
+            if blocks[i].heading and after:
+                near = after
+            label = blocks[i].article if not near else any(labels[j] for j in near) if blocks[i].article else labels[near[0]]
         out.append(bool(label))
     return out
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakekit.llm.storage import fresh_folder
 from lakekit.sources.tables import read_table
 
-SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+SPAN = "struct<start:int,end:int,rule:string>"
 LEDGER = f"blob string, rules array<string>, findings array<{SPAN}>"
 
 
@@ -47,7 +47,7 @@ RULES = [
 BASE = ["assign", "access", "hex"]
 
 
-def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
+def rule_spans(text: Column, rule: Rule) -> Column:
     """Spans of one rule's leftmost non-overlapping matches, in code points.
 
     Spark returns the matched strings and the text between them; their lengths
@@ -71,9 +71,8 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
                     F.array(
                         F.struct(
                             (state["at"] + m["gap"]).alias("start"),
-                            F.lit(rank).alias("rank"),
                             (state["at"] + m["gap"] + m["whole"]).alias("end"),
-                            F.lit(rule.kind).alias("kind"),
+                            F.lit(rule.key).alias("rule"),
                         )
                     ),
                 ),
@@ -114,16 +113,20 @@ def scan_versions(
     one = (F.col("blob") == F.col("one_blob")) & F.col("path").eqNullSafe(F.col("one_path"))
     unseen = rows.join(todo, one).select("blob", "rules", "text")
     spans = [
-        F.when(F.array_contains("rules", r.key), rule_spans(F.col("text"), r, i)).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
-        for i, r in enumerate(rules)
+        F.when(F.array_contains("rules", r.key), rule_spans(F.col("text"), r)).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
+        for r in rules
     ]
     unseen.select("blob", "rules", F.concat(*spans).alias("findings")).write.mode("append").parquet(ledger)
-    wanted = F.array(*[F.lit(r.kind) for r in rules])
+    kinds = F.array(*[F.lit(r.kind) for r in rules])
+    # Findings of other rules or versions stay in the ledger; the sort order is that of the rules.
+    named = lambda f: F.struct(
+        f["start"], F.array_position(keys, f["rule"]).alias("rank"), f["end"], F.element_at(kinds, F.array_position(keys, f["rule"]).cast("int")).alias("kind")
+    )
     found = (
         spark.read.schema(LEDGER).parquet(ledger)
         .groupBy("blob")
         .agg(F.array_distinct(F.flatten(F.collect_list("findings"))).alias("findings"))
-        .select("blob", F.array_sort(F.filter("findings", lambda f: F.array_contains(wanted, f["kind"]))).alias("findings"))
+        .select("blob", F.array_sort(F.transform(F.filter("findings", lambda f: F.array_contains(keys, f["rule"])), named)).alias("findings"))
     )
     return rows.select("path", "blob").join(found, "blob").select(F.col("path").alias(path_col), "blob", "findings")
 
