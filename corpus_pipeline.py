@@ -31,8 +31,8 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose shingles of five words are at least 80 % alike, directly or in a chain, one stays."""
-    return drop_near_copies(docs, percent=80, width=5)
+    """Of documents whose shingles of three words are at least 90 % alike, directly or in a chain, one stays."""
+    return drop_near_copies(docs)
 
 
 def remove_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
