@@ -62,12 +62,15 @@ def text_length(c) -> Column:
 def shortest_decimal(c) -> Column:
     """A double written as the shortest decimal that reads back to the same
     number, always with a digit after the point (100 → ``100.0``)."""
-    c = _col(c).cast("double")
-    text = c.cast("string")
-    # Spark prints large and tiny magnitudes in scientific notation; spell
-    # those out from the exact decimal value instead.
-    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(text.rlike("[eE]"), plain).otherwise(text)
+    text = _col(c).cast("double").cast("string")
+    # Spark prints large and tiny magnitudes as d.dddE±n; the point moves n places.
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
+    digits, places = F.concat(part(2), F.regexp_replace(part(3), "0+$", "")), part(4).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), places + 1), places + 1, F.lit("0"))
+    rest = F.substring(digits, places + 2, F.length(digits))
+    large = F.concat(part(1), whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    return F.when(~text.rlike("E"), text).when(places >= 0, large).otherwise(small)
 
 
 def affix_label(c, prefix: str = "", suffix: str = "") -> Column:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakekit.session import shared_dir
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -29,16 +31,17 @@ def sequence_key(df: DataFrame, order, name: str, start: int = 1, ranges: int |
     cols = _order_columns(order)
     spark = df.sparkSession
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *cols)
+    shared_dir(spark)  # names the checkpoint folder
+    # Range bounds come from a sample, so a second evaluation could cut the
+    # ranges elsewhere: the numbered rows are stored once and read twice.
     tagged = (
-        ranged.sortWithinPartitions(*cols)
+        df.repartitionByRange(n, *cols)
+        .sortWithinPartitions(*cols)
         .withColumn("_seq_id", F.monotonically_increasing_id())
         .withColumn("_seq_part", F.shiftright(F.col("_seq_id"), _PART_BITS))
+        .checkpoint()
     )
-    # Counting rows per range needs no order, so this branch skips the sort.
-    counts = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_seq_part")).agg(
-        F.count(F.lit(1)).alias("_seq_n")
-    )
+    counts = tagged.groupBy("_seq_part").agg(F.count(F.lit(1)).alias("_seq_n"))
     earlier = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_seq_part", F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_off"))
     local = F.col("_seq_id") - F.shiftleft(F.col("_seq_part"), _PART_BITS)
@@ -47,10 +50,3 @@ def sequence_key(df: DataFrame, order, name: str, start: int = 1, ranges: int |
         .withColumn(name, (F.lit(start) + F.col("_seq_off") + local).cast("bigint"))
         .drop("_seq_id", "_seq_part", "_seq_off")
     )
-
-
-def distinct_dimension(df: DataFrame, cols, name: str, order=None) -> DataFrame:
-    """Distinct values of ``cols``, each with a dense id in ``order``
-    (default: the columns themselves, ascending)."""
-    distinct = df.select(*cols).distinct()
-    return sequence_key(distinct, order or cols, name)

@@ -89,6 +89,14 @@ def apps_reviews_by_rating(spark: SparkSession, root: str) -> DataFrame:
     return _clean(spark, root).groupBy("rating").agg(F.avg("reviews").alias("mean_reviews"))
 
 
+def apps_installs_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Total and exact median installs per category; every listing counts."""
+    apps = _clean(spark, root).where(F.col("category").isNotNull())
+    return apps.groupBy("category").agg(
+        F.sum("installs").cast("bigint").alias("total_installs"), F.median("installs").alias("median_installs")
+    )
+
+
 def apps_rating_spread(spark: SparkSession, root: str) -> DataFrame:
     top = keep_top_groups(_clean(spark, root), "category", 10)
     return box_stats(top, "category", "rating").select(
@@ -182,3 +190,8 @@ SELECT q.category, q.n, q.q1, q.median, q.q3,
 FROM q JOIN c ON c.category = q.category AND c.rating IS NOT NULL
 GROUP BY q.category, q.n, q.q1, q.median, q.q3
 """
+
+APPS_INSTALLS_BY_CATEGORY_SQL = f"""
+SELECT category, sum(installs)::BIGINT AS total_installs, median(installs)::DOUBLE AS median_installs
+FROM ({APPS_CLEAN_SQL}) WHERE category IS NOT NULL GROUP BY category
+"""

@@ -45,15 +45,15 @@ class KeyViolationError(RuntimeError):
     """Raised by the normalize job when key checks fail.
 
     ``violations`` and ``orphans`` are the full check results as DataFrames;
-    the message lists a bounded sample of each.
+    the message gives their number.
     """
 
-    def __init__(self, violations: DataFrame, orphans: DataFrame, sample: int = 20):
+    def __init__(self, violations: DataFrame, orphans: DataFrame):
         self.violations = violations
         self.orphans = orphans
         super().__init__(
-            "rental key checks failed; nothing was written. Primary-key violations (sample): "
-            f"{violations.take(sample)}; foreign-key violations (sample): {orphans.take(sample)}"
+            f"rental key checks failed; nothing was written. {violations.count()} primary-key and {orphans.count()} "
+            "foreign-key violations; the attributes violations and orphans hold all of them"
         )
 
 

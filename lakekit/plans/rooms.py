@@ -64,7 +64,7 @@ def export_and_summarize(spark: SparkSession, rooms: DataFrame, out_dir: str) ->
     as text, and write the result as JSON lines."""
     text = f"{out_dir}/rooms_csv"
     dated = rooms.withColumns({c: F.date_format(c, "dd/MM/yyyy") for c in DATE_COLUMNS})
-    sinks.write_delimited(dated.coalesce(1), text, sep=";")
+    sinks.write_delimited(dated, text, sep=";")
     back = files.read_delimited(spark, text, sep=";")
     parsed = back.withColumns({c: parse_dmy(c) for c in DATE_COLUMNS})
     result = summarize_rooms(parsed)

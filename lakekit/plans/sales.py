@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import date_from_path, format_date, parse_dmy
 from lakekit.operators.analyze import numbered, top_n_per_group
 from lakekit.session import job_dir
-from lakekit.sources import sinks
+from lakekit.sources import files, sinks
 from lakekit.sources.tables import read_table
 
 RUN_TIME = "15:27"
 PREVIEW_LINES = 9
 LINE_COLUMNS = ["id", "produto", "quantidade", "preco", "data"]
 REPORT_COLUMNS = ["source_file", "run_date", "report_stamp", "first_sale", "last_sale", "row_count"]
+BACKUP_SCHEMA = (
+    "source_file string, line_no bigint, id string, produto string, quantidade string, preco string, data string, run_date date"
+)
 
 
 def partial_reports(lines: DataFrame) -> DataFrame:
@@ -74,12 +77,15 @@ def backup(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     replaces only the dates present. Returns lines stored per run date."""
     dated = lines.withColumn("run_date", date_from_path(F.col("source_file")))
     sinks.snapshot_compressed(dated, path, "run_date")
-    stored = spark.read.schema(f"{', '.join(c + ' string' for c in lines.columns)}, run_date date").option(
-        "header", True
-    ).csv(path)
+    stored = restore(spark, path)
     return sinks.frozen_report(stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def restore(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a backup as they were, with the run date of their folder."""
+    return files.read_csv_typed(spark, path, BACKUP_SCHEMA, header=True, null_value=sinks.RAW_NULL)
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shop_sale_files")
 
@@ -102,6 +108,13 @@ def sales_snapshot_backup(spark: SparkSession, root: str) -> DataFrame:
     return backup(spark, _lines(spark, root), path)
 
 
+def sales_backup_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Back up all sales lines, then return what the backup holds."""
+    path = job_dir(spark, "sales_backup_restore", root) + "/backup"
+    backup(spark, _lines(spark, root), path)
+    return restore(spark, path)
+
+
 _DMY = r"""CASE WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(data, '%d/%m/%Y')::DATE END"""
 _RUN = r"""try_strptime(regexp_extract(source_file, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d')::DATE"""
 
@@ -127,3 +140,7 @@ FROM ({SALES_DAILY_REPORT_SQL})
 SALES_SNAPSHOT_BACKUP_SQL = f"""
 SELECT {_RUN} AS run_date, count(*)::BIGINT AS row_count FROM shop_sale_files GROUP BY 1
 """
+
+SALES_BACKUP_RESTORE_SQL = f"""
+SELECT source_file, line_no, id, produto, quantidade, preco, data, {_RUN} AS run_date FROM shop_sale_files
+"""

@@ -19,10 +19,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lakekit") -> SparkSession:
-    """Start (or reuse) a session with the settings the library relies on."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "lakekit") -> SparkSession:
+    """Start (or reuse) a session with the settings the library relies on.
+
+    The number of shuffle partitions is the cluster's unless it is given.
+    """
     builder = SparkSession.builder.master(master).appName(app)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

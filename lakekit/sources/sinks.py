@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 # stay distinct when the files are read back (U+2400, SYMBOL FOR NULL).
 RAW_NULL = "\u2400"
 
+# Delimited cells keep their outer blanks. A cell may hold line breaks, so a
+# file is read by one task; the record limit keeps that task small.
+CSV_WRITE = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 1_000_000,
+}
+
 
 def land_raw(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str]) -> None:
     """Store rows untransformed under Hive-style partition folders.
@@ -23,7 +30,7 @@ def land_raw(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str]) ->
     writer = _grouped(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"').option("nullValue", RAW_NULL)
+        writer = writer.options(**CSV_WRITE).option("nullValue", RAW_NULL)
     writer.format(fmt).save(path)
 
 
@@ -74,19 +81,20 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str =
     """Headed delimited export; quotes inside quoted values are doubled and
     nulls are written as ``null_value`` (empty fields by default)."""
     (
-        df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
+        df.write.mode("overwrite").options(**CSV_WRITE).option("sep", sep)
         .option("nullValue", null_value).csv(path)
     )
 
 
 def snapshot_compressed(df: DataFrame, path: str, by: str = "run_date") -> None:
-    """Dated, gzip-compressed backup; a rerun replaces only the dates present."""
+    """Dated, gzip-compressed backup; a rerun replaces only the dates present.
+    Nulls are marked with ``RAW_NULL``."""
     (
         _grouped(df, [by]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
-        .option("header", True)
-        .option("escape", '"')
+        .options(**CSV_WRITE)
+        .option("nullValue", RAW_NULL)
         .partitionBy(by)
         .csv(path)
     )

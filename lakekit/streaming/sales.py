@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import date_from_path
 from lakekit.plans.sales import RUN_TIME, format_reports, partial_reports
+from lakekit.sources.sinks import RAW_NULL
 
 LINE_SCHEMA = "source_file string, line_no bigint, id string, produto string, quantidade string, preco string, data string"
 
+REPORT_SCHEMA = (
+    "source_file string, run_date date, report_stamp string, first_sale string, last_sale string, row_count long, report_date string"
+)
+
 
 def _update(spark: SparkSession, out: str, run_time: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -32,7 +37,8 @@ def _update(spark: SparkSession, out: str, run_time: str):
         )
         dates = partials.select(date_from_path(F.col("source_file")).alias("d")).distinct()
         stored = spark.read.parquet(f"{out}/partials").withColumn("d", date_from_path(F.col("source_file")))
-        touched = stored.join(dates, "d", "left_semi").drop("d", "batch_id")
+        # Files without a date in their path belong to one undated group.
+        touched = stored.join(dates.withColumnRenamed("d", "day"), F.col("d").eqNullSafe(F.col("day")), "left_semi").drop("d", "batch_id")
         report = format_reports(touched, run_time).withColumn("report_date", F.coalesce(F.col("run_date").cast("string"), F.lit("none")))
         (
             report.write.mode("overwrite")
@@ -49,7 +55,9 @@ def incremental_sales_report(
 ) -> DataFrame:
     """Process every sales file landed under ``landed`` (headed CSV) that the
     checkpoint has not seen, update the report under ``out`` and return it."""
+    spark.createDataFrame([], REPORT_SCHEMA).write.mode("append").partitionBy("report_date").parquet(f"{out}/report")
     reader = spark.readStream.schema(LINE_SCHEMA).option("header", True).option("escape", '"')
+    reader = reader.option("multiLine", True).option("nullValue", RAW_NULL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.option("recursiveFileLookup", True).csv(landed)
@@ -64,6 +72,7 @@ def incremental_sales_report(
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/report").select(
+    """The report so far; without any landed file it has no rows."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").select(
         "source_file", "run_date", "report_stamp", "first_sale", "last_sale", "row_count"
     )

@@ -231,3 +231,20 @@ def test_text_length_and_completed_years(spark):
     assert [r[0] for r in dec] == [1950, 1960, 2020]
     pop = spark.createDataFrame([(8.0, 100), (8.0, 0), (None, 10), (5.0, None)], "a double, v bigint")
     assert [r[0] for r in pop.select(C.popularity("a", "v")).collect()] == [16.0, None, None, None]
+
+
+def test_sequence_key_with_columns_outside_the_order(spark):
+    df = spark.range(40_000).select((F.xxhash64("id") % 1_000_003).alias("v"), F.col("id"), F.lit("x").alias("other"))
+    exchange_reuse = spark.conf.get("spark.sql.exchange.reuse")
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        rows = sequence_key(df.repartition(7), ["v", "id"], "k", ranges=9).select("k", "v", "id").collect()
+        assert [r["k"] for r in sorted(rows, key=lambda r: (r["v"], r["id"]))] == list(range(1, 40_001))
+    spark.conf.set("spark.sql.exchange.reuse", exchange_reuse)
+
+
+def test_shortest_decimal_spells_out_all_magnitudes(spark):
+    values = {1e20: "100000000000000000000.0", 1.5e-20: "0.000000000000000000015", 1.2345678e7: "12345678.0", -2.5e8: "-250000000.0",
+              1.23456789e-4: "0.000123456789", 0.0: "0.0", 400.0: "400.0", 1.234567890123e9: "1234567890.123"}
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", C.shortest_decimal("v").alias("t")).collect()
+    assert {r["v"]: r["t"] for r in got} == values

@@ -98,3 +98,18 @@ def test_load_table_inserts_by_column_list(spark):
     t = sinks.load_table(spark, df, "tb_people_test", "id int, name string", loc)
     assert sorted(map(tuple, t.collect())) == [(1, "Ana"), (2, "Bia")]
     spark.sql("DROP TABLE tb_people_test")
+
+
+def test_delimited_files_keep_every_value(spark):
+    # Made-up cells that are hard to store in delimited text.
+    cells = ["", None, "  outer blanks  ", 'a "quoted" cell', "line\nbreak", "comma, and ; more", "back\\slash", "é"]
+    path = tempfile.mkdtemp(prefix="cells-")
+    df = spark.createDataFrame([(i, c, "2024-01-01") for i, c in enumerate(cells)], "n int, cell string, day string")
+    sinks.land_raw(df, f"{path}/raw", "csv", ["day"])
+    sinks.write_delimited(df, f"{path}/out", ";", sinks.RAW_NULL)
+    sinks.snapshot_compressed(df, f"{path}/backup", "day")
+    landed = files.read_delimited(spark, f"{path}/raw", null_value=sinks.RAW_NULL)
+    exported = files.read_delimited(spark, f"{path}/out", ";", null_value=sinks.RAW_NULL)
+    restored = files.read_csv_typed(spark, f"{path}/backup", "n int, cell string, day string", header=True, null_value=sinks.RAW_NULL)
+    for back in (landed, exported, restored):
+        assert {int(r["n"]): r["cell"] for r in back.collect()} == dict(enumerate(cells))
