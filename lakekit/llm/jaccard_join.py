@@ -7,7 +7,9 @@ pivots drawn from them would separate nothing. The outer regions are therefore
 found by shingle classes. The shingles are dealt by hash to more classes than
 two similar sets can differ in, so two similar documents agree on all of at
 least one class. The smallest document of each class is a pivot, and whatever
-hangs together through pivots forms a region. Inside a region, the join works
+hangs together through pivots forms a region. Passages that many documents
+share can chain unrelated ones into one region, so a region is first split
+again by the shingles that are rare in it. In what remains together, the join works
 through document pivots: each is compared with the documents whose distances
 to earlier pivots allow a link, and what a pivot has gathered needs no further
 comparison among itself. Large regions are cut into blocks, and each pair of blocks
@@ -159,8 +161,43 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def split_region(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray]:
+    """Positions of the sets that may have a similar one, in groups that hold all sets similar to theirs.
+
+    With all shingles ordered from rare to frequent, similar sets share one of
+    their first ones: as many as a set can lack in common with a similar one, and one more.
+    """
+    size = np.array([len(s) for s in sets])
+    shingles, key, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(shingles), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(shingles))
+    owner, rank = np.divmod(np.sort(np.repeat(np.arange(len(sets)), size) * len(shingles) + rank[key]), len(shingles))
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    rare = nth <= (size * (100 - percent) // 100)[owner]
+    owner, rank = owner[rare], rank[rare]
+    order = np.argsort(rank, kind="stable")
+    owner, rank = owner[order], rank[order]
+    same = rank[1:] == rank[:-1]
+    a, b = owner[:-1][same], owner[1:][same]
+    group, before = np.arange(len(sets)), None
+    while before is None or (group != before).any():
+        before = group.copy()
+        least = np.minimum(group[a], group[b])
+        np.minimum.at(group, a, least)
+        np.minimum.at(group, b, least)
+        group = group[group]
+    order = np.argsort(group, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+    return [part for part in parts if len(part) > 1]
+
+
 def join_region(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that connect all similar documents of a region, found through pivots.
+    """Links that connect all similar documents of a region."""
+    return [link for part in split_region(sets, percent) for link in join_by_pivots(ids[part], [sets[i] for i in part], percent)]
+
+
+def join_by_pivots(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links that connect all similar documents among these, found through pivots.
 
     A pivot is compared with the documents of other groups that its distances
     to earlier pivots don't rule out, and takes over the groups of those it

@@ -64,6 +64,26 @@ def test_similar_components(spark, monkeypatch, percent, width, block):
     assert {r[0]: (r[1], r[2]) for r in found} == expected_components(texts, percent, width)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_split_regions_keep_similar_sets_together(percent):
+    """Sets that share a common passage part, similar ones never do."""
+    random = np.random.default_rng(5)
+    passage = np.arange(30)
+    sets = []
+    for _ in range(20):
+        own = np.concatenate([passage, random.integers(100, 100_000, random.integers(10, 60))])
+        for changed in (0, 2, 5, 8):
+            copy = own.copy()
+            copy[30 : 30 + changed] = random.integers(100, 100_000, len(copy[30 : 30 + changed]))
+            sets.append(np.unique(copy).astype(np.uint64))
+    part_of = {int(i): n for n, part in enumerate(jaccard_join.split_region(sets, percent)) for i in part}
+    assert len(set(part_of.values())) > 10
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+                assert part_of[i] == part_of[j]
+
+
 def test_signatures_are_shared_by_all_similar_sets():
     rng = np.random.default_rng(3)
     for size in (9, 10, 11, 30, 200, 1000):
