@@ -34,6 +34,14 @@ API_DOC_SCHEMA = (
     "credit_id:string, `order`:int>>>"
 )
 
+# Columns of the delimited feed, all text.
+FEED_SCHEMA = (
+    "source_file string, line_no string, id string, tituloPincipal string, tituloOriginal string, "
+    "anoLancamento string, tempoMinutos string, genero string, notaMedia string, numeroVotos string, "
+    "generoArtista string, personagem string, nomeArtista string, anoNascimento string, "
+    "anoFalecimento string, profissao string, titulosMaisConhecidos string"
+)
+
 # The two raw feeds: (origin, format) of each.
 FEEDS = {"title_artist_feed": ("local", "csv"), "api_title_docs": ("api", "json")}
 
@@ -81,31 +89,35 @@ def land_raw_feeds(
 
 
 def read_raw_feeds(spark: SparkSession, lake_root: str) -> tuple[DataFrame, DataFrame]:
-    """Read both raw feeds back from the raw zone: the delimited feed by
-    header with every value as text, the documents with the declared schema."""
-    feed = files.read_delimited(spark, f"{lake_root}/raw/local/csv", sep=",", null_value=sinks.RAW_NULL)
+    """Read both raw feeds back from the raw zone with their declared
+    layouts; a feed that has landed nothing yet is empty."""
+    feed = files.read_csv_typed(spark, f"{lake_root}/raw/local/csv", FEED_SCHEMA, header=True, null_value=sinks.RAW_NULL)
     docs = files.read_json_nested(spark, f"{lake_root}/raw/api/json", API_DOC_SCHEMA)
     return feed, docs
 
 
-def write_trusted(trusted: dict[str, DataFrame], lake_root: str, replace_all: bool = False) -> None:
+def write_trusted(
+    trusted: dict[str, DataFrame], lake_root: str, replace_all: bool = False, run_dates: Iterable = ()
+) -> None:
     """Undated tables (movies and series, one folder per kind) are replaced
-    whole; dated ones only on the dates present, or whole with
-    ``replace_all`` (a rebuild from the whole input)."""
+    whole; dated ones only on the dates present and on ``run_dates``, which
+    may have no rows left, or whole with ``replace_all`` (a rebuild from the
+    whole input)."""
+    run_dates = list(run_dates)
+
     def writer(name: str):
         path = f"{lake_root}/trusted/{name}"
         if name in DATED_TABLES:
-            return lambda: sinks.write_by_ingest_date(trusted[name], path, replace_all=replace_all)
+            return lambda: sinks.write_by_ingest_date(trusted[name], path, replace_all=replace_all, dates=run_dates)
         return lambda: sinks.write_parquet(trusted[name], path, ["kind"])
 
     sinks.write_all({name: writer(name) for name in TRUSTED_TABLES})
 
 
 def read_trusted(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
-    out = {}
-    for name in TRUSTED_TABLES:
-        out[name] = spark.read.parquet(f"{lake_root}/trusted/{name}")
-    return out
+    """The stored trusted tables; one without any rows yet is empty."""
+    layout = tr.build_trusted(spark.createDataFrame([], FEED_SCHEMA), spark.createDataFrame([], API_DOC_SCHEMA))
+    return {name: spark.read.schema(layout[name].schema).parquet(f"{lake_root}/trusted/{name}") for name in TRUSTED_TABLES}
 
 
 def trusted_report(trusted: dict[str, DataFrame], dates: Iterable | None = None) -> DataFrame:
@@ -203,7 +215,7 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame], lake_root: str,
         "api_cast": tr.api_cast(docs_today),
         "api_genres": tr.api_genres(docs_today),
     }
-    write_trusted(trusted, lake_root)
+    write_trusted(trusted, lake_root, run_dates=run_dates)
     refined_job(spark, lake_root)
     paths = answers_job(spark, lake_root)
     written = read_trusted(spark, lake_root)

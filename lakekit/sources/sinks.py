@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 # Marks a null cell in landed delimited files, so that null and empty text
 # stay distinct when the files are read back (U+2400, SYMBOL FOR NULL).
@@ -54,11 +55,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     writer.parquet(path)
 
 
-def write_by_ingest_date(df: DataFrame, path: str, column: str = "ingest_date", replace_all: bool = False) -> None:
+def write_by_ingest_date(
+    df: DataFrame, path: str, column: str = "ingest_date", replace_all: bool = False, dates: Iterable[date] = ()
+) -> None:
     """Write Parquet partitioned by landing date; a rerun replaces only the
-    dates present in ``df`` (or the whole dataset with ``replace_all``)."""
+    dates present in ``df`` (or the whole dataset with ``replace_all``).
+
+    Of ``dates``, those stored earlier but absent from ``df`` are replaced by
+    an empty result.
+    """
     mode = "static" if replace_all else "dynamic"
     _grouped(df, [column]).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
+    if dates:
+        stored = df.sparkSession.read.schema(df.schema).parquet(path).select(column).where(F.col(column).isin(list(dates)))
+        for row in stored.distinct().join(df.select(column).distinct(), column, "left_anti").collect():
+            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
 
 
 def write_json_partitioned(df: DataFrame, path: str, by: Iterable[str]) -> None:

@@ -71,6 +71,23 @@ def test_daily_runs_in_any_order_equal_whole_input(spark, sf0001):
         assert a == b, name
 
 
+def test_daily_run_with_one_feed_and_with_documents_that_no_longer_qualify(spark, sf0001):
+    feeds = {n: read_table(spark, sf0001, n) for n in jobs.FEEDS}
+    docs = feeds["api_title_docs"]
+    day = jobs.tr.api_titles(docs).select("ingest_date").first()[0]
+    lake = _fresh()
+
+    def stored() -> int:
+        return jobs.read_trusted(spark, lake)["api_titles"].where(F.col("ingest_date") == F.lit(day)).count()
+
+    jobs.daily_run(spark, feeds | {"api_title_docs": docs.limit(0)}, lake, [day])
+    assert stored() == 0
+    jobs.daily_run(spark, feeds, lake, [day])
+    assert stored() > 0
+    jobs.daily_run(spark, feeds | {"api_title_docs": docs.withColumn("genres", F.lit(None).cast(docs.schema["genres"].dataType))}, lake, [day])
+    assert stored() == 0
+
+
 def test_chunked_landing_limits_records(spark, sf001):
     path = os.path.join(_fresh(), "details")
     details = api_feed.title_details(read_table(spark, sf001, "api_discover_pages"), read_table(spark, sf001, "api_title_docs"))
