@@ -39,17 +39,31 @@ RAW_TAGS = frozenset("script style noscript template svg math iframe object text
 #: Their text is never the article's.
 SIDE_TAGS = frozenset("nav footer aside form menu button select dialog".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark what stands beside the article.
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
-    r"modal|nav\w*|newsletter|notices?|pagination|pager|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+#: Words for what stands beside the article. The first ones may also describe a frame around all of it; in the others, article elements are teasers or comments.
+FRAME_WORDS = r"""banner|complementary|consent|contentinfo|cookies?|footer|masthead|menu|modal|nav[a-z]*|newsletter|notices?|
+pagination|pager|popup|share|sharing|sidebar|social|subscribe|toolbar|widgets?"""
+OTHER_WORDS = r"ads?|advert[a-z]*|breadcrumbs?|comments?|disqus|promo[a-z]*|related|repl(?:y|ies)|sponsor[a-z]*"
+#: Words that say where such a part stands or how it is built, not what it holds.
+PLACE_WORDS = r"""area|articles?|bar|block|bottom|box|button|buttons|col|column|container|desktop|form|global|group|header|icons?|inner|item|items|
+left|links?|list|main|mobile|outer|page|panel|posts?|primary|right|row|secondary|section|site|slot|stories|sub|thread|title|top|unit|wrap|wrapper|wp|
+[a-z]|\d[a-z\d]*"""
+#: Such words only behind another: a name like ``content-sidebar`` describes a frame.
+INNER_WORDS = "body|content|media|respond|signup|text|this"
+
+
+def whole_name(words: str) -> re.Pattern[str]:
+    """One class, id or role that is made of these words and words of place alone: ``site-footer``, but not ``has-footer``."""
+    words, every = ("".join(w.split()) for w in (words, f"{FRAME_WORDS}|{OTHER_WORDS}|{PLACE_WORDS}"))
+    return re.compile(rf"(?<!\S)(?:(?:{every})[_-]+)*(?:{words})(?:[_-]+(?:{every}|{INNER_WORDS}))*(?!\S)", re.IGNORECASE)
+
+
+FRAME_NAMES, OTHER_NAMES = whole_name(FRAME_WORDS), whole_name(OTHER_WORDS)
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
+#: Marks of an element: it may be a frame around the article, or surely stands beside it.
+FRAME, BESIDE = 1, 2
 #: Share of a block's characters inside links that makes it bad.
 LINKS = 0.35
 #: Characters below which a block without links stays open, and beyond which stop words make it good at once.
@@ -73,10 +87,24 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def beside(open_tags: list[tuple[str, int]]) -> bool:
+    """Whether the innermost element stands beside the article.
+
+    The page's main element lifts the marks of all that encloses it, an article
+    element only those of frames.
+    """
+    mark = 0
+    for name, own in open_tags:
+        if name == "main" or (name == "article" and mark == FRAME):
+            mark = 0
+        mark = max(mark, own)
+    return mark > 0
+
+
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in order."""
     blocks, block = [], Block()
-    open_tags: list[tuple[str, bool]] = []
+    open_tags: list[tuple[str, int]] = []
     at, length, links = 0, len(page), 0
 
     def close() -> Block:
@@ -84,7 +112,7 @@ def blocks_of(page: str) -> list[Block]:
             blocks.append(block)
         names = {t for t, _ in open_tags}
         return Block(
-            side=any(side for _, side in open_tags),
+            side=beside(open_tags),
             article=not names.isdisjoint(("article", "main")),
             heading=not names.isdisjoint(("h1", "h2", "h3", "h4", "h5", "h6")),
         )
@@ -119,12 +147,15 @@ def blocks_of(page: str) -> list[Block]:
             block.parts.append(" ")
         if name in VOID_TAGS - {"hr"}:
             continue
-        side = False
+        side = 0
         if not ends and (name in BLOCK_TAGS or tag[3]):
             marks = " ".join(a or b or c for a, b, c in NAMED.findall(tag[3])) if tag[3] else ""
             inside = any(t in ("article", "main") for t, _ in open_tags)
-            side = name in SIDE_TAGS or (name == "header" and not inside) or bool(HIDDEN.search(tag[3]))
-            side = side or (name not in ("html", "body", "article", "main") and bool(SIDE_NAMES.search(marks)))
+            named = name not in ("html", "body", "article", "main")
+            if (name in SIDE_TAGS and name != "form") or HIDDEN.search(tag[3]) or (named and OTHER_NAMES.search(marks)):
+                side = BESIDE
+            elif name == "form" or (name == "header" and not inside) or (named and FRAME_NAMES.search(marks)):
+                side = FRAME
         if name in BLOCK_TAGS or side:
             if ends:
                 depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
