@@ -1,11 +1,12 @@
 """Main text of web pages by two passes of block rules.
 
-A page is cut into blocks at block-level tags. The first pass judges each block
-by itself: link density, length and the share of stop words make it good or
-bad, and a short block or one in between stays open. The second pass gives
-open blocks the label of the nearest decided neighbours. What stands inside
-markup that never holds an article (navigation, forms, adverts, comments) is
-bad from the start.
+A page is cut into blocks at block-level tags. What stands inside markup that
+never holds an article (navigation, forms, adverts, comments) is bad from the
+start, and all else inside an article or main element is good. The first pass
+judges each other block by itself: link density, length and the share of stop
+words make it good or bad, and a short block or one in between stays open. The
+second pass gives open blocks the label of the nearest decided neighbours. On a
+page in a language whose stop words aren't known, they don't count.
 """
 
 from __future__ import annotations
@@ -70,6 +71,10 @@ LINKS = 0.35
 SHORT, LONG = 70, 100
 #: Stop words per word that make a block good or, below the first figure, bad.
 STOP_LOW, STOP_HIGH = 0.05, 0.2
+#: Stop words per word of a page's longer blocks below which its language is not a known one; related languages share some.
+STOP_PAGE = 0.15
+#: Characters from here on are East Asian, and one says as much as three letters.
+WIDE = "\u2e80"
 
 
 @dataclass
@@ -175,28 +180,44 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def judge(block: Block, text: str) -> bool | None:
-    """First pass: good, bad or open."""
-    if block.side or block.linked > LINKS * len(text):
-        return False
+def measure(text: str) -> tuple[int, int, int]:
+    """Length in letters, words and stop words."""
     words = text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / max(1, len(words))
-    if block.article and (len(text) >= SHORT or stops >= STOP_HIGH):
-        return True
-    if len(text) < SHORT:
-        return None
-    if stops >= STOP_HIGH:
-        return True if len(text) >= LONG else None
-    return None if stops >= STOP_LOW or block.article else False
+    wide = 0 if text.isascii() else sum(c >= WIDE for c in text)
+    return len(text) + 2 * wide, len(words), sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
+
+
+def judge(blocks: list[Block], texts: list[str]) -> list[bool | None]:
+    """First pass: good, bad or open."""
+    labels: list[bool | None] = [None if not b.side and not b.article else not b.side for b in blocks]
+    sizes = {}
+    for i, text in enumerate(texts):
+        if labels[i] is None:
+            if blocks[i].linked > LINKS * len(text):
+                labels[i] = False
+            else:
+                sizes[i] = measure(text)
+    long = [(words, stops) for length, words, stops in sizes.values() if length >= SHORT]
+    known = sum(stops for _, stops in long) >= STOP_PAGE * sum(words for words, _ in long)
+    for i, (length, words, stops) in sizes.items():
+        if length >= SHORT:
+            if not known:
+                labels[i] = True
+            elif stops >= STOP_HIGH * words:
+                labels[i] = True if length >= LONG else None
+            elif stops < STOP_LOW * words:
+                labels[i] = False
+    return labels
 
 
 def settle(labels: list[bool | None], blocks: list[Block]) -> list[bool]:
     """Second pass: an open block takes the label of the nearest decided neighbour, a heading that of the next one.
 
-    Blocks beside the article say nothing about it and are passed over. Inside
-    an article element, an open block stays unless both neighbours are bad;
-    with no decided neighbour at all, only such a block is good.
+    Blocks beside the article say nothing about it and are passed over. On a page
+    without any good block, the open ones are all the text there is, and stay.
     """
+    if not any(labels):
+        return [label is None for label in labels]
     decided = [i for i, label in enumerate(labels) if label is not None and not blocks[i].side]
     out, at = [], 0
     for i, label in enumerate(labels):
@@ -207,7 +228,7 @@ def settle(labels: list[bool | None], blocks: list[Block]) -> list[bool]:
             near = sorted(before + after, key=lambda j: abs(j - i))
             if blocks[i].heading and after:
                 near = after
-            label = blocks[i].article if not near else any(labels[j] for j in near) if blocks[i].article else labels[near[0]]
+            label = labels[near[0]]
         out.append(bool(label))
     return out
 
@@ -216,7 +237,7 @@ def main_text(page: str | None) -> str:
     """The article's blocks, one to a line; empty if the page has none."""
     blocks = blocks_of(page or "")
     texts = [b.text for b in blocks]
-    kept = settle([judge(b, t) for b, t in zip(blocks, texts, strict=True)], blocks)
+    kept = settle(judge(blocks, texts), blocks)
     return "\n".join(t for t, good in zip(texts, kept, strict=True) if good)
 
 
