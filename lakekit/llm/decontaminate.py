@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.arrow_text import PrefixHash, mix, runs_of, text_slices
+from lakekit.llm.storage import stored, with_row_key
 from lakekit.sources.tables import read_table
 
 WINDOW = 10
@@ -166,14 +167,17 @@ def contamination(
     all words of a shorter one; an item without words is never found, and a
     null text has no words. The items are read in shares of ``pattern_bytes``
     at most, each searched in a scan of its own, so what a task holds does not
-    grow with the benchmark. Rows that repeat
-    an id give one row; an empty table gives an empty result.
+    grow with the benchmark. Every row gives one,
+    also where ids are missing or repeated; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = 1 + 2 * total // pattern_bytes
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
+    texts = docs.select(row.alias("id"), F.col(text_col).alias("text"))
+    if shares > 1:  # all scans must see the same keys
+        texts = stored(texts, "texts")
     scans = None
     for share in range(shares):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(shares)) == share)
@@ -186,7 +190,7 @@ def contamination(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
     return merged.select(
-        F.col("id").alias(id_col),
+        F.col("id.id").alias(id_col),
         "n_words",
         F.size("hits").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
@@ -198,8 +202,9 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without any words of a test window, all columns kept."""
-    found = contamination(docs, benchmark, id_col, text_col).where("contaminated").select(id_col)
-    return docs.join(found, id_col, "left_anti").select(*docs.columns)
+    keyed, key = with_row_key(docs)
+    found = contamination(keyed, benchmark, key, text_col).where("contaminated").select(key)
+    return keyed.join(found, key, "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

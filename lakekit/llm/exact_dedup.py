@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.storage import stored
+from lakekit.llm.storage import stored, with_row_key
 from lakekit.sources.tables import read_table
 
 #: What makes two texts equal: SHA-256 and, as a check on it, the number of bytes.
@@ -27,48 +27,54 @@ def exact_groups(
 
     Texts are equal when identical without any change; a null text equals the
     empty text. ``keep`` names the aggregate that picks the identifier to keep
-    (``max`` or ``min``). A repeated id is kept in every row that carries it;
-    an empty table gives an empty result; other columns are not read.
+    (``max`` or ``min``); a missing one is kept only if the group has no other.
+    One row of each group is kept, also where rows repeat an id. An empty table
+    gives an empty result; other columns are not read.
     """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+    return _grouped_rows(rows, keep, fan_in).select(
+        F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), F.col("n").alias("group_size"), "kept", "text_sha256"
+    )
+
+
+def _grouped_rows(rows: DataFrame, keep: str, fan_in: int = 4) -> DataFrame:
+    """The rows (``id``, ``text`` and a unique ``row``) with their group's size ``n``, the row to ``keep``, and whether they are it."""
     if keep not in ("max", "min"):
         raise ValueError("keep must be max or min")
-    spark = docs.sparkSession
-    pick = F.max if keep == "max" else F.min
-    runs = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    pick, last = (F.max, F.col("id").isNotNull()) if keep == "max" else (F.min, F.col("id").isNull())
+    runs = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text = F.coalesce("text", F.lit(""))
     digests = stored(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.pmod(F.xxhash64(F.col(id_col)), F.lit(runs)).alias("run"),
+        rows.select(
+            "id",
+            "row",
+            F.pmod(F.xxhash64("row"), F.lit(runs)).alias("run"),
             F.sha2(text, 256).alias("text_sha256"),
             F.octet_length(text).alias("n_bytes"),
         ),
         "digests",
     )
-    levels = [stored(digests.groupBy("run", *_TEXT).agg(pick("id").alias("keep_id"), F.count("*").alias("n")), "runs")]
+    own = F.struct(last.alias("last"), "id", "row")
+    levels = [stored(digests.groupBy("run", *_TEXT).agg(pick(own).alias("keep"), F.count("*").alias("n")), "runs")]
     while runs > 1:
         runs = -(-runs // fan_in)
         parent = F.floor(F.col("run") / fan_in).alias("run")
-        merged = levels[-1].groupBy(parent, *_TEXT).agg(pick("keep_id").alias("keep_id"), F.sum("n").alias("n"))
+        merged = levels[-1].groupBy(parent, *_TEXT).agg(pick("keep").alias("keep"), F.sum("n").alias("n"))
         levels.append(stored(merged, "runs"))
     answer = levels.pop()
     for level in reversed(levels):
         up = answer.withColumnRenamed("run", "parent")
         own = level.select("run", F.floor(F.col("run") / fan_in).alias("parent"), *_TEXT)
         answer = own.join(up, ["parent", *_TEXT]).drop("parent")
-    return digests.join(answer, ["run", *_TEXT]).select(
-        F.col("id").alias(id_col),
-        "keep_id",
-        F.col("n").alias("group_size"),
-        F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"),
-        "text_sha256",
-    )
+    return digests.join(answer, ["run", *_TEXT]).withColumn("kept", F.col("row") == F.col("keep.row"))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "max") -> DataFrame:
     """The documents whose text occurs once, and one document of every group of equal texts, all columns kept."""
-    gone = exact_groups(docs, id_col, text_col, keep).where(~F.col("kept")).select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    keyed, key = with_row_key(docs)
+    rows = keyed.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(key).alias("row"))
+    gone = _grouped_rows(rows, keep).where(~F.col("kept")).select(F.col("row").alias(key))
+    return keyed.join(gone, key, "left_anti").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

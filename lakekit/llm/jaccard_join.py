@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.arrow_text import PrefixHash, mix, runs_of, text_slices
-from lakekit.llm.storage import stored
+from lakekit.llm.storage import stored, with_row_key
 from lakekit.sources.tables import read_table
 
 SHINGLE = 3
@@ -308,9 +308,16 @@ def similar_components(
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, width: int = SHINGLE
 ) -> DataFrame:
-    """One document of every group of similar ones, that with the smallest id; all columns kept."""
-    groups = similar_components(docs, id_col, text_col, percent, width)
-    return docs.join(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti").select(*docs.columns)
+    """One document of every group of similar ones, that with the smallest id; all columns kept.
+
+    Ids may be missing or repeated: a missing one counts as the largest.
+    """
+    keyed, key = with_row_key(docs)
+    groups = similar_components(keyed, key, text_col, percent, width).select(F.col(key).alias("row"), "component_id")
+    members = groups.join(keyed.select(F.col(key).alias("row"), F.col(id_col).alias("id")), "row")
+    least = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row"))
+    kept = members.groupBy("component_id").agg(least.alias("least")).select(F.col("least.row").alias(key))
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

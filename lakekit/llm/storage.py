@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakekit.session import shared_dir
 
@@ -19,3 +20,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
+    """A stored copy of the rows with a unique integer key, and the name of its column.
+
+    Identifiers may be missing or repeated. The key is written down, as it could
+    differ each time it is computed.
+    """
+    key = "_row"
+    while key in map(str.lower, df.columns):
+        key += "_"
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), "rows"), key

@@ -36,6 +36,24 @@ def test_copies_of_an_empty_table_and_dropped_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
 
 
+@pytest.mark.parametrize("keep", ["max", "min"])
+def test_one_row_stays_of_repeated_and_missing_ids(spark, keep):
+    texts = [(7, "same"), (7, "same"), (7, "unique"), (9 if keep == "max" else 5, "same"), (None, "same"), (None, "lost"), (None, "lost"), (3, "twice"), (3, "twice")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    best = 9 if keep == "max" else 5
+    expected = sorted([(7, "unique"), (best, "same"), (None, "lost"), (3, "twice")], key=str)
+    assert sorted((tuple(r) for r in exact_dedup.drop_copies(docs, keep=keep).collect()), key=str) == expected
+    groups = exact_dedup.exact_groups(docs, keep=keep).collect()
+    assert len(groups) == len(texts) and sum(r["kept"] for r in groups) == 4
+
+
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    texts = [(None, text), (8, f"{text} a"), (4, f"{text} b"), (4, f"{text} c"), (4, "some other text"), (None, "yet another one"), (None, "yet another one")]
+    kept = jaccard_join.drop_near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"][:4]) for r in kept) == [("4", "some"), ("4", "w0 w"), ("None", "yet ")]
+
+
 def shingles(text: str | None, width: int) -> frozenset:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
