@@ -36,7 +36,7 @@ PERCENT = 90
 BLOCK_SHINGLES = 4_000_000
 #: Earlier pivots whose distances are held against a new one.
 PIVOT_DISTANCES = 8
-#: Ratio of the set sizes that share one number of classes.
+#: Least ratio of the set sizes that share one number of classes.
 BAND = 1.35
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -74,11 +74,12 @@ def class_counts(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.n
     """Bands of set sizes: their lower ends, and the number of classes for sets of a band and their partners.
 
     Sets of sizes a <= b that are similar differ in at most
-    (a + b)(100 - p) / (100 + p) shingles, and b is at most 100 a / p.
+    (a + b)(100 - p) / (100 + p) shingles, and b is at most 100 a / p. A band
+    is so wide that b lies in the band of a or the next.
     """
     ends = [1]
     while ends[-1] < largest:
-        ends.append(max(ends[-1] + 1, int(ends[-1] * BAND)))
+        ends.append(max(ends[-1] + 1, int(ends[-1] * BAND), 100 * (ends[-1] - 1) // percent + 1))
     top = np.array(ends[1:]) - 1
     most = (top + 100 * top // percent) * (100 - percent) // (100 + percent)
     return np.array(ends[:-1]), most + 1

@@ -114,6 +114,16 @@ def test_signatures_are_shared_by_all_similar_sets():
                 assert set(value[text == 0]) & set(value[text == 1])
 
 
+@pytest.mark.parametrize("percent", [30, 50, 70, 74])
+def test_signatures_are_shared_far_below_the_usual_similarity(percent):
+    rng = np.random.default_rng(4)
+    for size in range(1, 200):
+        b = rng.integers(0, 1 << 60, 100 * size // percent, dtype=np.uint64)
+        keys = np.concatenate([np.sort(b[:size]), np.sort(b)])
+        text, value = jaccard_join.signatures(keys, np.array([0, size, size + len(b)]), percent)
+        assert set(value[text == 0]) & set(value[text == 1]), size
+
+
 def expected_removal(texts: list, length: int) -> dict[int, tuple]:
     raw = [(t or "").encode() for t in texts]
     count = Counter(r[i : i + length] for r in raw for i in range(len(r) - length + 1))
