@@ -12,6 +12,9 @@ SLICE_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+#: Words made for it share any polynomial modulo a power of two; a second one modulo a prime tells them apart.
+_PRIME = (1 << 31) - 1
+_SMALL_BASE = 1_103_515_245
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -43,6 +46,17 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def _prime_powers(base: int, n: int) -> np.ndarray:
+    """Powers of a base modulo the prime."""
+    table = _powers.get(-base)
+    if table is None or len(table) < n:
+        table = np.ones(1, np.uint64)
+        while len(table) < max(n, 1 << 16):
+            table = np.concatenate([table, table * np.uint64(pow(base, len(table), _PRIME)) % np.uint64(_PRIME)])
+        _powers[-base] = table
+    return table[:n]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -51,15 +65,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class PrefixHash:
-    """64-bit hashes of any ranges of a sequence, each from two prefix sums; equal ranges have equal hashes."""
+    """64-bit hashes of any ranges of a sequence of bytes, from prefix sums; equal ranges have equal hashes."""
 
     def __init__(self, values: np.ndarray) -> None:
+        self.values = values
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * _power_table(_BASE, len(values)), dtype=np.uint64, out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         scale = _power_table(_INVERSE, len(self.sums))
-        return mix((self.sums[end] - self.sums[start]) * scale[start] + (end - start).astype(np.uint64))
+        wide = mix((self.sums[end] - self.sums[start]) * scale[start] + (end - start).astype(np.uint64))
+        prime = np.uint64(_PRIME)
+        sums = np.zeros(len(self.values) + 1, np.uint64)
+        np.cumsum(self.values * _prime_powers(_SMALL_BASE, len(self.values)) % prime, out=sums[1:])
+        back = _prime_powers(pow(_SMALL_BASE, -1, _PRIME), len(sums))
+        return mix(wide + (sums[end] - sums[start]) % prime * back[start] % prime)
 
     def windows(self, width: int) -> np.ndarray:
         """Hashes of all ranges of one width."""

@@ -59,7 +59,8 @@ def whole_name(words: str) -> re.Pattern[str]:
 
 
 FRAME_NAMES, OTHER_NAMES = whole_name(FRAME_WORDS), whole_name(OTHER_WORDS)
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+#: A comment, data section, declaration, or a tag up to its closing mark; each character is looked at once, also in broken markup.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+>?|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)""", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
@@ -138,8 +139,11 @@ def blocks_of(page: str) -> list[Block]:
         at = tag.end()
         if tag[2] is None:
             if tag[0].startswith("<![CDATA["):
-                block.parts.append(tag[0][9:-3])
+                block.parts.append(tag[0][9:].removesuffix("]]>"))
             continue
+        if page[at : at + 1] in ('"', "'"):  # a quotation that never ends; the tag does at its next mark
+            at = page.find(">", at) % (length + 1)
+        at += page[at : at + 1] == ">"
         name, ends = tag[2].lower(), bool(tag[1])
         if name in RAW_TAGS and not ends and not tag[3].endswith("/"):
             if name != "head":  # its parts are skipped one by one, so a head that is never closed hides nothing

@@ -1,24 +1,22 @@
 """Exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Jaccard distance is a metric, so a pivot document bounds the distance of any
-two others: it is at least the difference of their distances to the pivot.
-Unrelated documents, however, all lie at distance one from each other, and
-pivots drawn from them would separate nothing. The outer regions are therefore
-found by shingle classes. The shingles are dealt by hash to more classes than
-two similar sets can differ in, so two similar documents agree on all of at
-least one class. The smallest document of each class is a pivot, and whatever
-hangs together through pivots forms a region. Passages that many documents
-share can chain unrelated ones into one region, so a region is first split
-again by the shingles that are rare in it. In what remains together, the join works
-through document pivots: each is compared with the documents whose distances
-to earlier pivots allow a link, and what a pivot has gathered needs no further
-comparison among itself. Large regions are cut into blocks, and each pair of blocks
-is joined in a task of its own.
+Jaccard distance is a metric. Pivots divide the documents of a region into
+Voronoi cells; by the triangle inequality, a document similar to one of a cell is at
+most twice the allowed distance nearer to its own pivot than to that cell's. Those
+documents are replicated to the cell, and every cell is joined by itself, again through
+pivots while it is large.
+
+Unrelated documents all lie at distance one from each other, and pivots would
+separate nothing. Regions are therefore formed first from the shingles. These are
+counted over all documents and ordered from rare to frequent: similar sets
+share one of their first ones. Documents that hang together through such rare shingles
+form a region; passages that many documents share join none of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +32,16 @@ SHINGLE = 3
 PERCENT = 90
 #: Shingles of a region that one block holds; two blocks meet in a task.
 BLOCK_SHINGLES = 4_000_000
+#: Voronoi cells into which a region is divided at once, and the most documents that need no further division.
+CELLS = 8
+SMALL_CELL = 64
 #: Earlier pivots whose distances are held against a new one.
 PIVOT_DISTANCES = 8
-#: Least ratio of the set sizes that share one number of classes.
-BAND = 1.35
+#: Bytes of text whose shingles a task sends to be counted at once, and per bucket that counts them.
+SLICE_TEXT = 8 << 20
+BUCKET_TEXT = 12 << 20
+#: Shingles in at least so many documents count as equally frequent.
+FREQUENT = 255
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -70,74 +74,90 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE) ->
     return key[fresh], np.searchsorted(text[fresh], np.arange(len(count) + 1))
 
 
-def class_counts(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
-    """Bands of set sizes: their lower ends, and the number of classes for sets of a band and their partners.
-
-    Sets of sizes a <= b that are similar differ in at most
-    (a + b)(100 - p) / (100 + p) shingles, and b is at most 100 a / p. A band
-    is so wide that b lies in the band of a or the next.
+def _frequency_keys(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """What a shingle is counted under: its bucket and 32 bits of its hash. Two that share both are counted together."""
+    return (keys >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
+def _slice_sets(texts: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of one slice, by id: ids, set sizes, the smallest id with the same set, and the shingles and owners of those ids."""
+    texts = texts.take(np.argsort(texts["id"].to_numpy(), kind="stable")).combine_chunks()
+    ids, sizes, twins, kept, owners = texts["id"].to_numpy(), [], [], [], []
+    first_with: dict[bytes, int] = {}
+    column = texts["text"].chunk(0) if len(texts) else pa.array([], pa.string())
+    for row, end, data, offsets in text_slices(column):
+        keys, first = shingle_sets(data, offsets, width)
+        for i in range(row, end):
+            own = keys[first[i - row] : first[i - row + 1]]
+            twin = first_with.setdefault(sha256(own.tobytes()).digest(), i) if len(own) else i
+            twins.append(twin)
+            sizes.append(len(own))
+            if twin == i and len(own):
+                kept.append(own.copy())
+                owners.append(np.full(len(own), i))
+    none = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    return ids, np.array(sizes, np.int64), ids[twins], np.concatenate(kept or none[0]), np.concatenate(owners or none[1])
+
+
+def rare_shared(sizes: np.ndarray, owners: np.ndarray, keys: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Positions of the shingles by which a set can meet a similar one.
+
+    With all shingles ordered from rare to frequent, two similar sets share one of
+    their first ones: as many as a set can lack in common with a similar one, and
+    one more. Of these, one that no other set holds leads nowhere.
     """
-    ends = [1]
-    while ends[-1] < largest:
-        ends.append(max(ends[-1] + 1, int(ends[-1] * BAND), 100 * (ends[-1] - 1) // percent + 1))
-    top = np.array(ends[1:]) - 1
-    most = (top + 100 * top // percent) * (100 - percent) // (100 + percent)
-    return np.array(ends[:-1]), most + 1
-
-
-def signatures(keys: np.ndarray, first: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """(text, signature) pairs such that similar sets share one.
-
-    A set takes part in its own band and in the one below if a similar set can
-    lie there. A signature holds the band, the class and the class's shingles.
-    """
-    size = np.diff(first)
-    lower, classes = class_counts(percent)
-    band = np.searchsorted(lower, size, "right") - 1
-    texts, values = [], []
-    for down in (0, 1):
-        here = (size > 0) & (band >= down)
-        if down:
-            here &= size * percent <= (lower[np.maximum(band, 0)] - 1) * 100
-        chosen = np.flatnonzero(here)
-        n = classes[band[chosen] - down]
-        base = np.zeros(len(size), np.int64)
-        base[chosen] = np.cumsum(n) - n
-        own = np.repeat(np.arange(len(size)), size)
-        taken = here[own]
-        own, key = own[taken], keys[taken]
-        slot = base[own] + (key % classes[np.maximum(band[own] - down, 0)].astype(np.uint64)).astype(np.int64)
-        total = np.zeros(int(n.sum()), np.uint64)
-        np.add.at(total, slot, mix(key))
-        text = np.repeat(chosen, n)
-        nth = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-        texts.append(text)
-        values.append(mix(total + mix((nth * 1024 + band[text] - down).astype(np.uint64))))
-    return np.concatenate(texts), np.concatenate(values)
+    order = np.lexsort((keys, counts, owners))
+    held = np.bincount(owners, minlength=len(sizes))
+    nth = np.arange(len(owners)) - np.repeat(np.cumsum(held) - held, held)
+    first = nth <= (sizes * (100 - percent) // 100)[owners[order]]
+    return order[first & (counts[order] > 1)]
 
 
 def _sketch(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Per document: set size, the smallest id in its batch that has the same set, and, for that one, signatures."""
+    """Per document: set size, the smallest id in its slice that has the same set, and, for that one, its rare shared shingles.
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, end, data, offsets in text_slices(batch.column(1)):
-                keys, first = shingle_sets(data, offsets, width)
-                size, own = np.diff(first), ids[row:end]
-                twin: dict[bytes, int] = {}
-                sets = [keys[first[i] : first[i + 1]].tobytes() for i in range(end - row)]
-                for i in np.argsort(own, kind="stable"):
-                    twin.setdefault(sets[i], int(own[i]))
-                same = np.array([twin[s] if s else int(i) for s, i in zip(sets, own, strict=True)], np.int64)
-                alone = (same == own) & (size > 0)
-                kept = np.repeat(alone, size)
-                text, value = signatures(keys[kept], np.append(0, np.cumsum(size * alone)), percent)
-                bounds = np.searchsorted(np.sort(text, kind="stable"), np.arange(end - row + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(bounds, value[np.argsort(text, kind="stable")].view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(size), pa.array(same), lists], ["id", "size", "twin", "signatures"])
-
-    return docs.mapInArrow(sketch, "id long, size long, twin long, signatures array<long>")
+    Slices of documents send their shingles to buckets, where they are counted
+    over all documents, and get the counts back in the same order.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices, buckets = 1 + total // SLICE_TEXT, 1 + total // BUCKET_TEXT
+    sliced = docs.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
+
+    def send(texts: pa.Table) -> pa.Table:
+        *_, keys, _ = _slice_sets(texts, width)
+        found, counts = np.unique(_frequency_keys(keys, buckets), return_counts=True)
+        bucket, first = np.unique(found >> np.uint64(32), return_index=True)
+        ends = np.append(first[1:], len(found))
+        return pa.table({
+            "bucket": pa.array(bucket.astype(np.int64)),
+            "slice": pa.array(np.full(len(bucket), texts["slice"][0].as_py() if len(texts) else 0, np.int64)),
+            "shingles": pa.array([found[a:b].astype(np.uint32).tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
+            "counts": pa.array([np.minimum(counts[a:b], FREQUENT).astype(np.uint8).tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
+        })
+
+    def count(lists: pa.Table) -> pa.Table:
+        shingles = [np.frombuffer(b, np.uint32) for b in lists["shingles"].to_pylist()]
+        counts = np.frombuffer(b"".join(lists["counts"].to_pylist()), np.uint8)
+        _, place = np.unique(np.concatenate(shingles), return_inverse=True)
+        everywhere = np.minimum(np.bincount(place, counts), FREQUENT).astype(np.uint8)[place]
+        ends = np.cumsum([0, *map(len, shingles)])
+        replies = [everywhere[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return pa.table({"slice": lists["slice"], "bucket": lists["bucket"], "counts": pa.array(replies, pa.binary())})
+
+    def choose(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        ids, sizes, twins, keys, owners = _slice_sets(texts, width)
+        ordered = replies["bucket"].to_numpy().argsort()
+        counts = np.frombuffer(b"".join(replies["counts"].take(ordered).to_pylist()), np.uint8)
+        _, place = np.unique(_frequency_keys(keys, buckets), return_inverse=True)
+        chosen = rare_shared(sizes, owners, keys, counts[place] if len(keys) else np.zeros(0, np.uint8), percent)
+        bounds = np.searchsorted(owners[chosen], np.arange(len(ids) + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[chosen].view(np.int64)))
+        return pa.table({"id": ids, "size": sizes, "twin": twins, "signatures": lists})
+
+    sent = sliced.groupBy("slice").applyInArrow(send, "bucket long, slice long, shingles binary, counts binary")
+    replies = sent.groupBy("bucket").applyInArrow(count, "slice long, bucket long, counts binary")
+    both = sliced.groupBy("slice").cogroup(replies.groupBy("slice"))
+    return both.applyInArrow(choose, "id long, size long, twin long, signatures array<long>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -194,7 +214,45 @@ def split_region(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndar
 
 def join_region(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect all similar documents of a region."""
-    return [link for part in split_region(sets, percent) for link in join_by_pivots(ids[part], [sets[i] for i in part], percent)]
+    return [link for part in split_region(sets, percent) for link in join_by_cells(ids[part], [sets[i] for i in part], percent)]
+
+
+def join_by_cells(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links that connect all similar documents among these, through Voronoi cells of pivots, cell by cell.
+
+    A cell holds the documents nearest to its pivot and those whose similar ones
+    may be. It is done if its pivot links them all. Where cells come out no smaller than what
+    they divide, the documents are joined by one pivot after the other.
+    """
+    size = np.array([len(s) for s in sets])
+    words, key = np.unique(np.concatenate(sets), return_inverse=True)
+    first, reach, links = np.append(0, np.cumsum(size)), 1 - percent / 100, []
+    waiting = [np.arange(len(sets))]
+    while waiting:
+        part = waiting.pop()
+        if len(part) <= SMALL_CELL:
+            links += join_by_pivots(ids[part], [sets[i] for i in part], percent)
+            continue
+        pivots = np.linspace(0, len(part) - 1, CELLS).astype(int)
+        distance, near = np.empty((len(part), CELLS)), np.empty((len(part), CELLS), bool)
+        held = np.concatenate([key[first[i] : first[i + 1]] for i in part])
+        owner = np.repeat(np.arange(len(part)), size[part])
+        for cell, pivot in enumerate(part[pivots]):
+            in_pivot = np.zeros(len(words), bool)
+            in_pivot[key[first[pivot] : first[pivot + 1]]] = True
+            common = np.bincount(owner[in_pivot[held]], minlength=len(part))
+            union = size[part] + size[pivot] - common
+            distance[:, cell], near[:, cell] = 1 - common / union, common * 100 >= union * percent
+            links += [(int(ids[pivot]), int(ids[i])) for i in part[near[:, cell]] if i != pivot]
+        nearest = distance.min(1)
+        within = distance <= nearest[:, None] + 2 * reach + 1e-9
+        own = np.bincount(distance.argmin(1), minlength=CELLS) > 0
+        cells = [part[within[:, c]] for c in range(CELLS) if own[c] and not near[within[:, c], c].all()]
+        if sum(map(len, cells)) > len(part) * CELLS // 2 or any(len(cell) == len(part) for cell in cells):
+            links += join_by_pivots(ids[part], [sets[i] for i in part], percent)
+        else:
+            waiting += cells
+    return links
 
 
 def join_by_pivots(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:

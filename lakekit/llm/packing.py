@@ -39,7 +39,7 @@ class WordTokenizer:
 
     The vocabulary never merges across a single blank between two visible
     characters, so texts are cut there. Words are told apart by a 64-bit hash
-    together with their length and first and last bytes.
+    together with their length and some bytes; should two still be confused, texts are encoded one by one.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -49,11 +49,16 @@ class WordTokenizer:
         hidden = [b for b in range(256) if b not in visible]
         # Byte-level vocabularies write a byte without a visible character as one from 256 on.
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         ranks = {bytes(byte_of[c] for c in w): i for w, i in spec["model"]["vocab"].items() if w not in special}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.sizes = np.zeros(max(*ranks.values(), *special.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(w) for w in ranks]
+        self.sizes[list(special.values())] = [len(t.encode()) for t in special]
+
+    def _ids(self, text: bytes) -> list[int]:
+        """Ids of one text; the vocabulary's special tokens count as such where a text spells them."""
+        return self.encoding.encode(text.decode(), allowed_special="all")
 
     @staticmethod
     def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -78,7 +83,8 @@ class WordTokenizer:
         same = (end - start == (end - start)[first][word]) & (data[end - 1] == data[end[first][word] - 1])
         same &= data[np.minimum(start + 1, end - 1)] == data[np.minimum(start + 1, end - 1)[first][word]]
         if not same.all():
-            raise ValueError("two different words share a hash")
+            texts = [self._ids(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            return np.array([i for ids in texts for i in ids], np.uint32), np.cumsum([0, *map(len, texts)])
         # The distinct words in a row, their ids, and which ids belong to which word.
         size = (end - start)[first]
         ends = np.cumsum(size)
@@ -90,7 +96,7 @@ class WordTokenizer:
         raw, at = data[at].tobytes(), 0
         ids = []
         for cut in cuts:
-            ids += self.encoding.encode_ordinary(raw[at:cut].decode())
+            ids += self._ids(raw[at:cut])
             at = cut
         ids = np.array(ids, np.uint32)
         covered = np.cumsum(self.sizes[ids])

@@ -10,6 +10,7 @@ reverse it.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,8 @@ ROUNDS = 8
 FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: A host has 127 labels at most.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}"
 ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9A-Za-z-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9A-Za-z-])"
 PHONE = r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ -]?)?(?:\([0-9]{2,4}\)[ -]?|[0-9]{3}[ -])[0-9]{3,4}[ -][0-9]{3,4}(?![0-9A-Za-z])"
@@ -238,7 +240,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """The documents with personal data replaced in the text, and one ``n_<kind>`` column per kind.
 
     All other columns are kept; a column that has the name of a count is
-    replaced. A null text stays null, with counts of zero. Texts are read
+    replaced. An empty table stays empty. A null text stays null, with counts of zero. Texts are read
     whole. One pattern with all kinds cuts a text into matches and what lies
     between them, so nothing is replaced twice. Every kind has a digit or an @,
     which most texts lack.
@@ -255,13 +257,22 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
             out = F.when(m["format"] == i, pseudonym(m["old"], key)).otherwise(out)
         return out
 
-    cut = docs.withColumn("_found", F.when(text.rlike("[0-9@]") & text.rlike(pattern), found).otherwise(none))
-    parts = F.zip_with(F.split(text, pattern, -1), F.transform("_found", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    count = lambda kind: F.size(F.filter("_found", lambda m: m["format"].isin([i for i, (k, _, _) in enumerate(KINDS) if k == kind]))).cast("long")
+    held = "_found"
+    while held in map(str.lower, docs.columns):
+        held += "_"
+    cut = docs.withColumn(held, F.when(text.rlike("[0-9@]") & text.rlike(pattern), found).otherwise(none))
+    parts = F.zip_with(F.split(text, pattern, -1), F.transform(held, replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    count = lambda kind: F.size(F.filter(held, lambda m: m["format"].isin([i for i, (k, _, _) in enumerate(KINDS) if k == kind]))).cast("long")
     counts = {f"n_{k}": count(k) for k, _, _ in KINDS}
-    return cut.withColumns(counts | {text_col: F.when(F.size("_found") > 0, F.array_join(parts, "")).otherwise(text)}).drop("_found")
+    return cut.withColumns(counts | {text_col: F.when(F.size(held) > 0, F.array_join(parts, "")).otherwise(text)}).drop(held)
 
 
-def document_pseudonyms(spark: SparkSession, sf_dir: str, key: str = "documents") -> DataFrame:
-    """Replace personal data in all documents."""
+def document_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replace personal data in all documents.
+
+    The key is the session's setting ``spark.lakekit.pseudonymKey``. Without it,
+    a random one is drawn: values then stay linked within this result, but not
+    with others, and nobody can reverse them.
+    """
+    key = spark.conf.get("spark.lakekit.pseudonymKey", None) or secrets.token_hex(16)
     return pseudonymize(read_table(spark, sf_dir, "documents").select("doc_id", "text"), key)

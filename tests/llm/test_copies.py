@@ -76,6 +76,8 @@ def expected_components(texts: list, percent: int, width: int) -> dict[int, tupl
 @pytest.mark.parametrize(("percent", "width", "block"), [(90, 3, 4_000_000), (80, 5, 300)])
 def test_similar_components(spark, monkeypatch, percent, width, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(jaccard_join, "SLICE_TEXT", 30 * block)
+    monkeypatch.setattr(jaccard_join, "BUCKET_TEXT", 20 * block)
     texts = ODD + corpus(2, 150) + ["the one and only text of many copies here"] * 20
     found = jaccard_join.similar_components(spark.createDataFrame(rows(texts), SCHEMA), percent=percent, width=width).collect()
     assert len(found) == len(texts)
@@ -102,26 +104,40 @@ def test_split_regions_keep_similar_sets_together(percent):
                 assert part_of[i] == part_of[j]
 
 
-def test_signatures_are_shared_by_all_similar_sets():
-    rng = np.random.default_rng(3)
-    for size in (9, 10, 11, 30, 200, 1000):
-        a = rng.integers(0, 1 << 60, size, dtype=np.uint64)
-        for _ in range(20):
-            more = rng.integers(0, size // 9 + 1)
-            b = np.concatenate([a, rng.integers(0, 1 << 60, more, dtype=np.uint64)])
-            if 100 * size >= 90 * len(b):
-                text, value = jaccard_join.signatures(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, size, size + len(b)]), 90)
-                assert set(value[text == 0]) & set(value[text == 1])
-
-
-@pytest.mark.parametrize("percent", [30, 50, 70, 74])
-def test_signatures_are_shared_far_below_the_usual_similarity(percent):
+@pytest.mark.parametrize("percent", [30, 50, 74, 80, 90])
+def test_similar_sets_share_a_rare_shingle(percent):
+    """Sets of all sizes, each within a larger one that is just similar enough."""
     rng = np.random.default_rng(4)
     for size in range(1, 200):
-        b = rng.integers(0, 1 << 60, 100 * size // percent, dtype=np.uint64)
-        keys = np.concatenate([np.sort(b[:size]), np.sort(b)])
-        text, value = jaccard_join.signatures(keys, np.array([0, size, size + len(b)]), percent)
-        assert set(value[text == 0]) & set(value[text == 1]), size
+        whole = rng.permutation(100 * size // percent).astype(np.uint64)
+        keys, owners = np.concatenate([whole[:size], whole]), np.repeat([0, 1], [size, len(whole)])
+        counts = rng.integers(2, 6, len(whole)).astype(np.uint8)
+        found = jaccard_join.rare_shared(np.array([size, len(whole)]), owners, keys, counts[keys.astype(int)], percent)
+        assert set(keys[found][owners[found] == 0]) & set(keys[found][owners[found] == 1]), size
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_cells_connect_all_similar_sets(monkeypatch, percent):
+    """Some groups hang together by chains of small steps; others are all alike."""
+    monkeypatch.setattr(jaccard_join, "SMALL_CELL", 6)
+    rng = np.random.default_rng(6)
+    sets = []
+    for group in range(12):
+        own = rng.integers(1000 * group, 1000 * group + 400, 80)
+        for _ in range(rng.integers(1, 40)):
+            own = own.copy()
+            own[rng.integers(0, 80, 3 if group % 2 else 0)] = rng.integers(0, 20_000)
+            sets.append(np.unique(own).astype(np.uint64))
+    group = np.arange(len(sets))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+                group[group == group[i]] = group[j]
+    linked = np.arange(len(sets))
+    for a, b in jaccard_join.join_by_cells(np.arange(len(sets)), sets, percent):
+        assert 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))
+        linked[linked == linked[a]] = linked[b]
+    assert len(set(zip(group.tolist(), linked.tolist(), strict=True))) == len(set(group.tolist())) == len(set(linked.tolist()))
 
 
 def expected_removal(texts: list, length: int) -> dict[int, tuple]:
