@@ -8,35 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.columns import nullify_token, present
-
-
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep the columns named in ``mapping`` under their new names, in order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns; unparsable values become null instead of failing."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
-def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
-    """Rows whose ``col`` contains ``text`` (case-sensitive substring)."""
-    return df.where(F.col(col).contains(text))
-
-
-def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    """Rows whose ``col`` is one of ``values``."""
-    return df.where(F.col(col).isin(list(values)))
-
-
-def filter_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Rows whose listed text columns are non-null and non-empty (untrimmed)."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & present(c)
-    return df.where(cond)
+from lakekit.functions.columns import nullify_token
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -78,15 +50,6 @@ def fill_nulls(df: DataFrame, value: int = 0) -> DataFrame:
     return df.withColumns(filled)
 
 
-def recode(df: DataFrame, col: str, mapping: Mapping, otherwise: Column | None = None) -> DataFrame:
-    """Replace listed values; other values pass through unchanged."""
-    expr = None
-    for src, dst in mapping.items():
-        expr = F.when(F.col(col) == src, F.lit(dst)) if expr is None else expr.when(F.col(col) == src, F.lit(dst))
-    keep = F.col(col) if otherwise is None else otherwise
-    return df.withColumn(col, expr.otherwise(keep) if expr is not None else keep)
-
-
 def bucket_ranges(col, ranges: Iterable[tuple], default=None) -> Column:
     """Label closed ranges ``(lo, hi, label)``; the first match wins, otherwise
     ``default`` (null)."""
@@ -106,11 +69,6 @@ def require_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df
 
 
-def distinct_rows(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    """Whole-row or projected distinct."""
-    return (df.select(*cols) if cols is not None else df).distinct()
-
-
 def dedup_by_key(df: DataFrame, key: Iterable[str], prefer: Iterable) -> DataFrame:
     """One row per key: the row with the smallest ``prefer`` tuple.
 
@@ -122,13 +80,3 @@ def dedup_by_key(df: DataFrame, key: Iterable[str], prefer: Iterable) -> DataFra
     prefer_cols = [F.col(p) if isinstance(p, str) else p for p in prefer]
     best = F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*prefer_cols)).alias("_best")
     return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*df.columns)
-
-
-def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Key values held by more than one row, and one row counting null keys.
-
-    Columns: table_name, key_value (text, null for the null-key row), n.
-    """
-    counts = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
-    bad = counts.where(F.col("_k").isNull() | (F.col("n") > 1))
-    return bad.select(F.lit(table_name).alias("table_name"), F.col("_k").cast("string").alias("key_value"), F.col("n"))

@@ -2,35 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from math import isqrt
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
-    """Left equi-join of ``df`` to ``dim`` on equally named columns.
+    """Left equi-join of ``df`` to ``dim`` on equally named columns; both are read once.
 
     Rows whose join key is null can never match, yet a hash shuffle would
-    send all of them to one task. They bypass the join and are added back
-    with null dimension columns, so a mostly-null key cannot skew the join.
+    send all of them to one task. A further key, zero wherever a match is
+    possible, scatters them over all tasks.
     """
     on = [on] if isinstance(on, str) else list(on)
     if how != "left":
         return df.join(dim, on, how)
-    has_key = F.lit(True)
-    for c in on:
-        has_key = has_key & F.col(c).isNotNull()
-    keyed = df.where(has_key).join(dim, on, "left")
-    extra = [c for c in dim.columns if c not in on]
-    dim_types = {f.name: f.dataType for f in dim.schema.fields}
-    unkeyed = df.where(~has_key).select(*df.columns, *[F.lit(None).cast(dim_types[c]).alias(c) for c in extra])
-    return keyed.unionByName(unkeyed)
-
-
-def attach_key(df: DataFrame, dim: DataFrame, natural_key: Sequence[str] | str) -> DataFrame:
-    """Left join that fetches a surrogate key by natural key; null keys do not match."""
-    return lookup_join(df, dim, natural_key)
+    no_key = reduce(or_, [F.col(c).isNull() for c in on])
+    rest = [c for c in df.columns if c not in on] or on
+    scattered = df.withColumn("_scatter", F.when(no_key, F.xxhash64(*rest)).otherwise(F.lit(0).cast("long")))
+    # The optimizer would drop a plain zero from the join's keys.
+    still = dim.withColumn("_scatter", F.pmod(F.xxhash64(*on), F.lit(1).cast("long")))
+    return scattered.join(still, [*on, "_scatter"], "left").drop("_scatter").select(*df.columns, *[c for c in dim.columns if c not in on])
 
 
 def either_key_join(df: DataFrame, dim: DataFrame, keys: Sequence[str], kind: str = "kind", key: str = "title_id") -> DataFrame:
@@ -53,13 +49,35 @@ def either_key_join(df: DataFrame, dim: DataFrame, keys: Sequence[str], kind: st
     return lookup_join(tag(df), right, [kind, key]).drop(kind, key)
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
-    """Non-null foreign-key values of ``child`` without a parent row, with the
-    number of child rows holding each. Columns: key_value (text), n."""
-    refs = child.where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.select(F.col(parent_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    missing = refs.join(keys, "_k", "left_anti")
-    return missing.select(F.col("_k").cast("string").alias("key_value"), "n")
+def audit_keys(keys: Mapping[str, tuple[DataFrame, str]], references: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
+    """Check primary and foreign keys of several tables in one aggregation; each table is read once for either.
+
+    ``keys`` gives per table its rows and key column, ``references`` per
+    referring table its rows and, per column, the table referred to. Columns:
+    table_name, key_column, key_value (text), problem and n, the rows involved.
+    ``duplicate``: a key held by several rows. ``null``: rows without a key, one
+    row per table. ``orphan``: a value that the table referred to lacks.
+    """
+
+    def stacked(df: DataFrame, entries: list[tuple[str, str, str, str]]) -> DataFrame:
+        names = ("parent", "table_name", "key_column")
+        values = [
+            F.struct(*[F.lit(x).alias(n) for n, x in zip(names, entry, strict=False)], F.col(entry[2]).cast("string").alias("key_value"))
+            for entry in entries
+        ]
+        return df.select(F.inline(F.array(*values)))
+
+    held = reduce(DataFrame.unionByName, [stacked(df, [(t, t, key)]) for t, (df, key) in keys.items()])
+    used = reduce(DataFrame.unionByName, [stacked(df, [(parent, t, c) for c, parent in columns.items()]) for t, (df, columns) in references.items()])
+    used = used.where(F.col("key_value").isNotNull())
+    rows = held.withColumn("is_key", F.lit(True)).unionByName(used.withColumn("is_key", F.lit(False)))
+    counts = rows.groupBy("parent", "key_value", "is_key", "table_name", "key_column").agg(F.count(F.lit(1)).alias("n"))
+    # Per value at most one entry for the key and one per referring column.
+    entry = F.struct("is_key", "table_name", "key_column", "n")
+    found = counts.groupBy("parent", "key_value").agg(F.collect_list(entry).alias("entries"), F.max("is_key").alias("known"))
+    found = found.select("key_value", "known", F.inline("entries"))
+    problem = F.when(~F.col("is_key"), F.when(~F.col("known"), "orphan")).when(F.col("key_value").isNull(), "null").when(F.col("n") > 1, "duplicate")
+    return found.select("table_name", "key_column", "key_value", problem.alias("problem"), "n").where(F.col("problem").isNotNull())
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -80,66 +98,38 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFram
     )
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Positional union; duplicates stay."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.union(d)
-    return out
-
-
-def union_padded(*dfs: DataFrame) -> DataFrame:
-    """Union by name; a column missing from one input is null there."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Union by name, then duplicate removal."""
-    return union_padded(*dfs).distinct()
-
-
-def flatten_star(fact: DataFrame, dims: Iterable[tuple[DataFrame, Sequence[str] | str]]) -> DataFrame:
-    """Left-join a fact to each dimension on its key columns."""
-    out = fact
-    for dim, on in dims:
-        out = lookup_join(out, dim, on)
-    return out
-
-
-def expand_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_pairs: int = 1_000_000, max_splits: int = 256) -> DataFrame:
+def expand_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_pairs: int = 1_000_000) -> DataFrame:
     """Left one-to-many join that stays balanced when one key multiplies.
 
     A key matching ``a`` left rows and ``b`` right rows emits ``a × b`` rows
     from a single task, and adaptive skew handling cannot see it, because
-    the inputs are small and only the output is large. Keys whose product
-    exceeds ``max_pairs`` are split: their right rows are spread over
-    ``ceil(a × b / max_pairs)`` salt values (at most ``max_splits``) and
-    their left rows are copied once per salt value, so each task emits about
-    ``max_pairs`` rows. Left rows without a match are kept with null
-    right-side columns.
+    the inputs are small and only the output is large. Such a key's pairs form a
+    grid: its left rows are dealt to rows of the grid and its right rows to columns,
+    so that each cell holds about ``max_pairs`` pairs, however large either side is.
+    Both sides are copied once per cell of their row or column. Left rows without a
+    match are kept with null right-side columns. Rows that are equal in all
+    columns share a cell.
     """
     on = list(on)
+    side = max(1, isqrt(max_pairs))
     n_left = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_nl"))
     n_right = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_nr"))
-    pairs = F.col("_nl") * F.col("_nr")
-    hot = (
-        n_left.join(n_right, on)
-        .where(pairs > max_pairs)
-        .select(*on, F.least(F.lit(max_splits), F.ceil(pairs / F.lit(max_pairs))).cast("int").alias("_splits"))
-    )
-    splits = F.coalesce(F.col("_splits"), F.lit(1))
-    salted_right = right.join(hot, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), splits).cast("int")
-    ).drop("_splits")
-    copied_left = left.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
-    ).drop("_splits")
-    matched = copied_left.join(salted_right, [*on, "_salt"], "inner").drop("_salt")
-    types = {f.name: f.dataType for f in right.schema.fields}
-    extra = [c for c in right.columns if c not in on]
-    keys = right.select(*on).distinct()
-    unmatched = left.join(keys, on, "left_anti").select(*left.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra])
-    return matched.unionByName(unmatched)
+    # A short side needs no cut, so the other one's parts may be longer.
+    rows = F.ceil(F.col("_nl") / F.greatest(F.lit(side), F.floor(F.lit(max_pairs) / F.col("_nr"))))
+    columns = F.ceil(F.col("_nr") / F.greatest(F.lit(side), F.floor(F.lit(max_pairs) / F.col("_nl"))))
+    grids = n_left.join(n_right, on).where(F.col("_nl") * F.col("_nr") > max_pairs)
+    grids = grids.select(*on, rows.cast("int").alias("_rows"), columns.cast("int").alias("_columns"))
+
+    def part(df: DataFrame, parts: str) -> Column:
+        return F.coalesce(F.pmod(F.xxhash64(*df.columns), F.col(parts)).cast("int"), F.lit(0))
+
+    def copies(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.coalesce(F.col(parts), F.lit(1)) - 1))
+
+    dealt_left = left.join(grids, on, "left").withColumn("_row", part(left, "_rows")).withColumn("_column", copies("_columns"))
+    dealt_right = right.join(grids, on, "left").withColumn("_column", part(right, "_columns")).withColumn("_row", copies("_rows"))
+    dealt_right = dealt_right.drop("_rows", "_columns").withColumn("_match", F.lit(True))
+    joined = dealt_left.join(dealt_right, [*on, "_row", "_column"], "left")
+    # A key with a grid has matches, though not in every cell.
+    joined = joined.where(F.col("_match") | F.col("_rows").isNull())
+    return joined.select(*left.columns, *[c for c in right.columns if c not in on])

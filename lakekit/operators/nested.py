@@ -21,11 +21,6 @@ def explode_children(df: DataFrame, keep: Sequence[str], array: str | Column, al
     return df.select(*keep, gen.alias(alias))
 
 
-def extract_fields(df: DataFrame, paths: Mapping[str, str | Column]) -> DataFrame:
-    """Lift nested fields to top-level columns: ``{"name": "a.b.c"}``."""
-    return df.select(*[(F.col(p) if isinstance(p, str) else p).alias(name) for name, p in paths.items()])
-
-
 def attach_details(ids: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace each listed id by its detail record; ids without details drop out."""
     return details.join(ids.select(*key).distinct(), list(key), "left_semi")

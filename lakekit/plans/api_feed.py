@@ -161,10 +161,11 @@ def lead_cast(details: DataFrame, people: DataFrame, n: int = LEAD_CAST) -> Data
 
 def land_chunked(spark: SparkSession, details: DataFrame, path: str, run_date=RUN_DATE, max_rows: int = CHUNK_RECORDS) -> DataFrame:
     """Write detail records as JSON lines under kind=/run_date=, at most
-    ``max_rows`` per file; a rerun replaces that run date's folders.
+    ``max_rows`` per file; a rerun replaces that run date's folders, also of a
+    kind that has no records any more.
     Returns the records written per kind."""
     rows = details.select(*DETAIL_COLUMNS).withColumn("run_date", F.lit(run_date).cast("date"))
-    sinks.write_json_chunked(rows, path, max_rows, by=["kind", "run_date"])
+    sinks.write_json_chunked(rows, path, max_rows, by=["kind", "run_date"], dates=[run_date])
     schema = "id bigint, imdb string, name string, release date, vote_count bigint, vote_average double, source_file string"
     back = spark.read.schema(schema + ", kind string, run_date date").json(path)
     back = back.where(F.col("run_date") == F.lit(run_date).cast("date"))

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import date_from_path
+from lakekit.operators.model import audit_keys
 from lakekit.plans.media import answers as ans
 from lakekit.plans.media import star as st
 from lakekit.plans.media import trusted as tr
 from lakekit.sources import files, sinks
+from lakekit.sources.dated import settle
 
 # Declared layout of a landed API title document. Undeclared fields in the
 # landed JSON are ignored when reading.
@@ -64,18 +66,23 @@ def land_raw_feeds(
 ) -> DataFrame:
     """Store each feed unchanged under raw/<origin>/<format>/dataset=/ingest_date=.
 
-    Only rows whose path carries a date are landed; with ``run_dates`` only
-    those landing dates are written (and replaced). Returns one row per
-    (origin, dataset, ingest_date) with the rows landed there.
+    Only rows whose path carries a date are landed; the others are stored
+    under rejected/undated/<feed>, so none goes unnoticed. With ``run_dates``
+    only those landing dates are written and replaced, also where a date has
+    no rows any more. Returns one row per (origin, dataset, ingest_date) with
+    the rows landed there.
     """
     reports, writes = [], {}
+    run_dates = None if run_dates is None else list(run_dates)
     for name, df in feeds.items():
         origin, fmt = FEEDS[name]
+        undated = df.where(date_from_path(F.col("source_file")).isNull())
+        writes[f"undated {name}"] = lambda rows=undated, name=name: sinks.write_parquet(rows, f"{lake_root}/rejected/undated/{name}")
         keyed = _with_landing_keys(df).where(F.col("ingest_date").isNotNull())
         if run_dates is not None:
             keyed = keyed.where(F.col("ingest_date").isin([F.lit(d).cast("date") for d in run_dates]))
         path = f"{lake_root}/raw/{origin}/{fmt}"
-        writes[name] = lambda keyed=keyed, path=path, fmt=fmt: sinks.land_raw(keyed, path, fmt, ["dataset", "ingest_date"])
+        writes[name] = lambda keyed=keyed, path=path, fmt=fmt: sinks.land_raw(keyed, path, fmt, ["dataset", "ingest_date"], dates=run_dates or ())
         reports.append(
             keyed.groupBy("dataset", "ingest_date")
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -90,7 +97,10 @@ def land_raw_feeds(
 
 def read_raw_feeds(spark: SparkSession, lake_root: str) -> tuple[DataFrame, DataFrame]:
     """Read both raw feeds back from the raw zone with their declared
-    layouts; a feed that has landed nothing yet is empty."""
+    layouts; a feed that has landed nothing yet is empty. A landing that was
+    interrupted is finished first."""
+    for origin, fmt in FEEDS.values():
+        settle(spark, f"{lake_root}/raw/{origin}/{fmt}")
     feed = files.read_csv_typed(spark, f"{lake_root}/raw/local/csv", FEED_SCHEMA, header=True, null_value=sinks.RAW_NULL)
     docs = files.read_json_nested(spark, f"{lake_root}/raw/api/json", API_DOC_SCHEMA)
     return feed, docs
@@ -116,6 +126,8 @@ def write_trusted(
 
 def read_trusted(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
     """The stored trusted tables; one without any rows yet is empty."""
+    for name in DATED_TABLES:
+        settle(spark, f"{lake_root}/trusted/{name}")
     layout = tr.build_trusted(spark.createDataFrame([], FEED_SCHEMA), spark.createDataFrame([], API_DOC_SCHEMA))
     return {name: spark.read.schema(layout[name].schema).parquet(f"{lake_root}/trusted/{name}") for name in TRUSTED_TABLES}
 
@@ -237,40 +249,51 @@ def daily_run(spark: SparkSession, feeds: dict[str, DataFrame], lake_root: str,
     return sinks.frozen_report(out)
 
 
+def lead_job(spark: SparkSession, docs: DataFrame, lake_root: str) -> dict[str, DataFrame]:
+    """Trusted titles and credits from documents in the earlier layout.
+
+    Both tables are stored by landing date; a rerun replaces the dates it
+    read, also where they give no rows any more. Returns the stored tables.
+    """
+    dates = docs.select(date_from_path(F.col("source_file")).alias("day")).distinct().where("day is not null")
+    read = [row["day"] for row in dates.collect()]
+    out = {}
+    for name, df in {"lead_titles": tr.lead_titles(docs), "lead_cast": tr.lead_cast(docs)}.items():
+        sinks.write_by_ingest_date(df, f"{lake_root}/trusted/{name}", dates=read)
+        out[name] = spark.read.schema(df.schema).parquet(f"{lake_root}/trusted/{name}").select(*df.columns)
+    return out
+
+
+def quarantine_job(spark: SparkSession, feed: DataFrame, docs: DataFrame, lake_root: str) -> DataFrame:
+    """Store every crime line and document that yields no trusted title, unchanged and with what it is ``missing``.
+
+    Returns one row per rejected record: feed, source_file, record and missing.
+    """
+    judged = {"csv": (tr.judged_csv(feed), "line_no"), "api": (tr.judged_api(docs), "id")}
+    lists = []
+    for name, (rows, record) in judged.items():
+        rejected = rows.where(F.size("missing") > 0).drop("title")
+        path = f"{lake_root}/rejected/titles/{name}"
+        sinks.write_parquet(rejected, path)
+        stored = spark.read.schema(rejected.schema).parquet(path)
+        lists.append(stored.select(F.lit(name).alias("feed"), "source_file", F.col(record).cast("long").alias("record"), "missing"))
+    return lists[0].unionByName(lists[1]).distinct()
+
+
 def star_checks(star: dict[str, DataFrame]) -> DataFrame:
     """Duplicate or null dimension keys and fact keys without a dimension row.
 
     Columns: table_name, key_column, key_value, problem, n. A correct star
     yields no rows.
     """
-    dims = [
-        ("dim_movies", "movie_id"),
-        ("dim_series", "serie_id"),
-        ("dim_time", "unique_time_id"),
-        ("dim_cast", "unique_cast_id"),
-        ("dim_genres", "unique_genre_id"),
-    ]
-    parts = []
-    for table, key in dims:
-        counts = star[table].groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
-        dup = counts.where(F.col("_k").isNotNull() & (F.col("n") > 1)).select(
-            F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
-            F.col("_k").cast("string").alias("key_value"), F.lit("duplicate").alias("problem"), "n",
-        )
-        nul = counts.where(F.col("_k").isNull()).select(
-            F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
-            F.lit(None).cast("string").alias("key_value"), F.lit("null").alias("problem"), "n",
-        )
-        parts += [dup, nul]
-        fact_refs = star["fact_table"].where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        orphan = fact_refs.join(star[table].select(F.col(key).alias("_k")).distinct(), "_k", "left_anti").select(
-            F.lit("fact_table").alias("table_name"), F.lit(key).alias("key_column"),
-            F.col("_k").cast("string").alias("key_value"), F.lit("orphan").alias("problem"), "n",
-        )
-        parts.append(orphan)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = {
+        "dim_movies": "movie_id",
+        "dim_series": "serie_id",
+        "dim_time": "unique_time_id",
+        "dim_cast": "unique_cast_id",
+        "dim_genres": "unique_genre_id",
+    }
+    return audit_keys(
+        {table: (star[table], key) for table, key in keys.items()},
+        {"fact_table": (star["fact_table"], {key: table for table, key in keys.items()})},
+    )

@@ -335,3 +335,79 @@ GENRE_COMBO_POPULARITY_TITLES_SQL = f"""WITH {_CONFORM_CTES}, {_PICKED}
 SELECT g.kind, g.genres, avg(p.popularity) AS mean_popularity, count(*)::BIGINT AS titles
 FROM genre_combos g JOIN picked p ON p.kind = g.kind AND p.title_id = g.title_id
 WHERE g.genres IS NOT NULL GROUP BY g.kind, g.genres"""
+
+_LEAD_NAME = "CASE WHEN kind = 'movie' THEN {} ELSE {} END"
+MEDIA_TRUSTED_LEAD_TITLES_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT kind, id AS title_id, {_LEAD_NAME.format('title', 'name')} AS name,
+         {_LEAD_NAME.format('original_title', 'original_name')} AS original_name,
+         CASE WHEN kind <> 'movie' THEN origin_country END AS origin_country, genre_ids,
+         {_LEAD_NAME.format('release_date', 'first_air_date')} AS release_date, popularity, vote_average, vote_count,
+         {_path_date('source_file')} AS ingest_date
+  FROM api_lead_docs WHERE len("cast") > 0
+) t
+WHERE title_id IS NOT NULL AND name IS NOT NULL AND original_name IS NOT NULL AND (kind = 'movie' OR origin_country IS NOT NULL)
+  AND genre_ids IS NOT NULL AND release_date IS NOT NULL AND popularity IS NOT NULL AND vote_average IS NOT NULL
+  AND vote_count IS NOT NULL AND ingest_date IS NOT NULL
+"""
+
+MEDIA_TRUSTED_LEAD_CAST_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT kind, id AS title_id, {_path_date('source_file')} AS ingest_date, c.id AS cast_id, c.nome AS cast_name,
+         c.personagem AS cast_character, c.data_nascimento AS cast_birthdate, c.sexo_ator AS cast_gender
+  FROM (SELECT *, unnest("cast") AS c FROM api_lead_docs)
+) t
+WHERE cast_gender IN (1, 2) AND ingest_date IS NOT NULL AND cast_id IS NOT NULL AND cast_name IS NOT NULL
+  AND cast_character IS NOT NULL AND cast_birthdate IS NOT NULL
+"""
+
+
+def _lacks(columns: dict[str, str]) -> str:
+    cases = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in columns.items())
+    return f"list_sort(list_filter([{cases}], lambda x: x IS NOT NULL))"
+
+
+_CSV_LACKS = {
+    "kind": f"({_KIND}) IS NULL",
+    "title_id": f"({_nz('id')}) IS NULL",
+    "name": f"({_nz('tituloPincipal')}) IS NULL",
+    "original_name": f"({_nz('tituloOriginal')}) IS NULL",
+    "release_year": f"({_int(_nz('anoLancamento'))}) IS NULL",
+    "vote_average": f"({_dbl(_nz('notaMedia'))}) IS NULL",
+    "vote_count": f"({_int(_nz('numeroVotos'))}) IS NULL",
+}
+_API_LACKS = {
+    "title_id": f"coalesce({_TITLE_ID}, '') IN ('', '\"\"')",
+    "name": f"({_nq(_LEAD_NAME.format('title', 'name'))}) IS NULL",
+    "original_name": f"({_nq(_LEAD_NAME.format('original_title', 'original_name'))}) IS NULL",
+    "release_date": f"({_LEAD_NAME.format('release_date', 'first_air_date')}) IS NULL",
+    "popularity": "popularity IS NULL",
+    "vote_average": "vote_average IS NULL",
+    "vote_count": "vote_count IS NULL",
+    "ingest_date": f"({_path_date('source_file')}) IS NULL",
+    "genres": "coalesce(len(genres), 0) = 0",
+    "cast": 'coalesce(len(credits."cast"), 0) = 0',
+}
+MEDIA_TRUSTED_REJECTS_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'csv' AS feed, source_file, line_no AS record, {_lacks(_CSV_LACKS)} AS missing
+  FROM title_artist_feed WHERE contains(genero, 'Crime')
+  UNION ALL
+  SELECT 'api', source_file, id, {_lacks(_API_LACKS)} FROM api_title_docs
+) WHERE len(missing) > 0
+"""
+
+MEDIA_TITLE_CATALOG_SQL = f"""WITH {_CONFORM_CTES},
+best AS (
+  SELECT * FROM titles QUALIFY row_number() OVER (PARTITION BY kind, title_id ORDER BY vote_count DESC, vote_average DESC,
+         CASE feed WHEN 'csv' THEN 0 ELSE 1 END, name, release_year) = 1
+)
+SELECT kind, title_id, name, release_year, vote_average, vote_count,
+       CASE WHEN vote_count > 0 THEN vote_average * log10(vote_count) END AS popularity,
+       coalesce((SELECT list_sort(list(DISTINCT g)) FROM (
+         SELECT unnest(string_split(genres, ',')) AS g FROM genre_combos c WHERE c.kind = b.kind AND c.title_id = b.title_id
+       ) WHERE g <> ''), []) AS genres,
+       (SELECT count(DISTINCT name) FROM credits c WHERE c.kind = b.kind AND c.title_id = b.title_id)::BIGINT AS performers,
+       EXISTS (SELECT 1 FROM titles t WHERE t.kind = b.kind AND t.title_id = b.title_id AND feed = 'csv') AS in_csv,
+       EXISTS (SELECT 1 FROM titles t WHERE t.kind = b.kind AND t.title_id = b.title_id AND feed = 'api') AS in_api
+FROM best b"""

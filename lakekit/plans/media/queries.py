@@ -53,6 +53,29 @@ def media_trusted_api_genres(spark: SparkSession, root: str) -> DataFrame:
     return tr.api_genres(read_table(spark, root, "api_title_docs"))
 
 
+def _lead_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    docs = spark.read.schema(tr.FIRST_LAYOUT_SCHEMA).parquet(f"{root.rstrip('/')}/api_lead_docs.parquet")
+    return jobs.lead_job(spark, docs, job_dir(spark, "media_lead", root))
+
+
+def media_trusted_lead_titles(spark: SparkSession, root: str) -> DataFrame:
+    return _lead_tables(spark, root)["lead_titles"]
+
+
+def media_trusted_lead_cast(spark: SparkSession, root: str) -> DataFrame:
+    return _lead_tables(spark, root)["lead_cast"]
+
+
+def media_trusted_rejects(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(spark, root)
+    return jobs.quarantine_job(spark, feeds["title_artist_feed"], feeds["api_title_docs"], job_dir(spark, "media_rejects", root))
+
+
+def media_title_catalog(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return ans.title_catalog(star["titles"], star["credits"], star["genres"])
+
+
 def media_conform_titles(spark: SparkSession, root: str) -> DataFrame:
     t = _trusted(spark, root)
     return st.conform_titles(t["csv_titles"], t["api_titles"])

@@ -120,21 +120,6 @@ def with_title_key(dim: DataFrame) -> DataFrame:
     return dim.withColumn("kind", kind).withColumn("title_id", F.coalesce("movie_id", "serie_id"))
 
 
-def _expand(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Left join for one-to-many expansions whose right side may hold a hot key.
-
-    The matched part is an inner join, which adaptive execution can split on
-    either side when one key is skewed; titles without a match are added by
-    an anti join with null right-side columns.
-    """
-    matched = left.join(right, on, "inner")
-    keys = right.select(*on).distinct()
-    types = {f.name: f.dataType for f in right.schema.fields}
-    extra = [c for c in right.columns if c not in on]
-    unmatched = left.join(keys, on, "left_anti").select(*left.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra])
-    return matched.unionByName(unmatched)
-
-
 def fact_rows(
     titles: DataFrame,
     cast_keyed: DataFrame,
@@ -159,7 +144,7 @@ def fact_rows(
         t = lookup_join(t, names, on)
     combos = genres_keyed.select(*on, "unique_genre_id", "genres")
     credits = cast_keyed.select(*on, "unique_cast_id", F.col("name").alias("cast_name"), "character", "gender")
-    return expand_join(_expand(t, combos, on), credits, on)
+    return expand_join(t.join(combos, on, "left"), credits, on)
 
 
 def media_fact(rows: DataFrame) -> DataFrame:

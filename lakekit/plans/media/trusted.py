@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import date_from_path, parse_double, parse_int, present
+from lakekit.functions.columns import date_from_path, nullify_token, parse_double, parse_int, present
 from lakekit.operators.clean import drop_incomplete, nullify_tokens
 from lakekit.operators.nested import explode_children
 
@@ -42,22 +42,38 @@ def kind_from_path(path: Column) -> Column:
     return F.try_element_at(kinds, F.regexp_extract(path, DATED_FOLDER, 1))
 
 
+def _judged(rows: DataFrame, titles: dict[str, Column], lacking: list[Column] = ()) -> DataFrame:
+    """The rows unchanged, with the trusted ``title`` each would give and, sorted, what it is ``missing``."""
+    # A title is typed once; what it lacks is read off the result.
+    typed = rows.withColumn("title", F.struct(*[value.alias(name) for name, value in titles.items()]))
+    null = [F.when(F.col(f"title.{name}").isNull(), F.lit(name)) for name in titles]
+    return typed.withColumn("missing", F.array_sort(F.array_distinct(F.array_compact(F.array(*null, *lacking)))))
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The distinct trusted titles among judged rows."""
+    return judged.where(F.size("missing") == 0).select("title.*").distinct()
+
+
+def judged_csv(feed: DataFrame, genre: str = CRIME) -> DataFrame:
+    """All lines of crime titles in the delimited feed, judged."""
+    value = lambda column: nullify_token(F.col(column), NULL_TOKEN)
+    titles = {
+        "kind": kind_from_path(F.col("source_file")),
+        "title_id": value("id"),
+        "name": value("tituloPincipal"),
+        "original_name": value("tituloOriginal"),
+        "genres": value("genero"),
+        "release_year": parse_int(value("anoLancamento")),
+        "vote_average": parse_double(value("notaMedia")),
+        "vote_count": parse_int(value("numeroVotos")),
+    }
+    return _judged(feed.where(F.col("genero").contains(genre)), titles)
+
+
 def csv_titles(feed: DataFrame, genre: str = CRIME) -> DataFrame:
     """Typed crime titles of the delimited feed, one row per distinct version."""
-    crime = feed.where(F.col("genero").contains(genre))
-    cols = ["source_file", "id", "tituloPincipal", "tituloOriginal", "genero", "anoLancamento", "notaMedia", "numeroVotos"]
-    clean = nullify_tokens(crime.select(*cols), [NULL_TOKEN], cols[1:])
-    typed = clean.select(
-        kind_from_path(F.col("source_file")).alias("kind"),
-        F.col("id").alias("title_id"),
-        F.col("tituloPincipal").alias("name"),
-        F.col("tituloOriginal").alias("original_name"),
-        F.col("genero").alias("genres"),
-        parse_int("anoLancamento").alias("release_year"),
-        parse_double("notaMedia").alias("vote_average"),
-        parse_int("numeroVotos").alias("vote_count"),
-    )
-    return drop_incomplete(typed).distinct()
+    return accepted(judged_csv(feed, genre))
 
 
 def csv_cast(feed: DataFrame, genre: str = CRIME) -> DataFrame:
@@ -93,21 +109,30 @@ def _no_quotes(c: Column) -> Column:
     return F.when(c != EMPTY_QUOTES, c)
 
 
+def judged_api(docs: DataFrame) -> DataFrame:
+    """All landed documents, judged; one without a genre or without a cast member gives no title."""
+    titles = {
+        "kind": _no_quotes(F.col("kind")),
+        "title_id": _no_quotes(_title_id()),
+        "name": _no_quotes(_by_kind("title", "name")),
+        "original_name": _no_quotes(_by_kind("original_title", "original_name")),
+        "release_date": _by_kind("release_date", "first_air_date"),
+        "popularity": F.col("popularity"),
+        "vote_average": F.col("vote_average"),
+        "vote_count": F.col("vote_count"),
+        "ingest_date": date_from_path(F.col("source_file")),
+    }
+    lacking = [
+        F.when(_title_id() == "", F.lit("title_id")),
+        F.when(F.coalesce(F.size("genres"), F.lit(0)) <= 0, F.lit("genres")),
+        F.when(F.coalesce(F.size(F.col("credits.cast")), F.lit(0)) <= 0, F.lit("cast")),
+    ]
+    return _judged(docs, titles, lacking)
+
+
 def api_titles(docs: DataFrame) -> DataFrame:
     """Trusted API titles per landing date and version, complete rows only."""
-    usable = _usable_docs(docs)
-    rows = usable.select(
-        _no_quotes(F.col("kind")).alias("kind"),
-        _no_quotes(_title_id()).alias("title_id"),
-        _no_quotes(_by_kind("title", "name")).alias("name"),
-        _no_quotes(_by_kind("original_title", "original_name")).alias("original_name"),
-        _by_kind("release_date", "first_air_date").alias("release_date"),
-        F.col("popularity"),
-        F.col("vote_average"),
-        F.col("vote_count"),
-        date_from_path(F.col("source_file")).alias("ingest_date"),
-    )
-    return drop_incomplete(rows.where(present("title_id"))).distinct()
+    return accepted(judged_api(docs))
 
 
 def api_cast(docs: DataFrame) -> DataFrame:
@@ -167,36 +192,38 @@ FIRST_LAYOUT_SCHEMA = (
 )
 
 
-def first_layout_trusted(docs: DataFrame, keep_empty: bool = False) -> dict[str, DataFrame]:
-    """Trusted titles and lead cast from documents in the earlier layout,
-    keyed by the API's integer id.
-
-    Titles need every column; credits need a female or male performer and
-    every column. As in the later layout, a title without cast gives no rows
-    unless ``keep_empty`` is set.
-    """
-    with_cast = docs if keep_empty else docs.where(F.size("cast") > 0)
-    titles = with_cast.select(
+def lead_titles(docs: DataFrame) -> DataFrame:
+    """Trusted titles from documents in the earlier layout, keyed by the API's
+    integer id; complete rows only, though a movie has no country. A title
+    without cast gives no row."""
+    titles = docs.where(F.size("cast") > 0).select(
         "kind",
-        "id",
+        F.col("id").alias("title_id"),
         _by_kind("title", "name").alias("name"),
         _by_kind("original_title", "original_name").alias("original_name"),
-        _by_kind("release_date", "first_air_date").alias("release_date"),
+        F.when(F.col("kind") != "movie", F.col("origin_country")).alias("origin_country"),
         "genre_ids",
+        _by_kind("release_date", "first_air_date").alias("release_date"),
         "popularity",
         "vote_average",
         "vote_count",
         date_from_path(F.col("source_file")).alias("ingest_date"),
     )
-    credits = explode_children(with_cast, ["kind", "id", "source_file"], "cast", "c")
-    cast = credits.select(
+    complete = drop_incomplete(titles, [c for c in titles.columns if c != "origin_country"])
+    return complete.where((F.col("kind") == "movie") | F.col("origin_country").isNotNull()).distinct()
+
+
+def lead_cast(docs: DataFrame) -> DataFrame:
+    """Trusted lead credits from documents in the earlier layout: female or
+    male performers, complete rows only. A credit doesn't need its title."""
+    credits = explode_children(docs, ["kind", "id", "source_file"], "cast", "c").select(
         "kind",
-        "id",
+        F.col("id").alias("title_id"),
+        date_from_path(F.col("source_file")).alias("ingest_date"),
         F.col("c.id").alias("cast_id"),
         F.col("c.nome").alias("cast_name"),
         F.col("c.personagem").alias("cast_character"),
-        F.col("c.data_nascimento").alias("cast_birth_date"),
+        F.col("c.data_nascimento").alias("cast_birthdate"),
         F.col("c.sexo_ator").alias("cast_gender"),
-        date_from_path(F.col("source_file")).alias("ingest_date"),
-    ).where(F.col("cast_gender").isin(1, 2))
-    return {"titles": drop_incomplete(titles).distinct(), "cast": drop_incomplete(cast).distinct()}
+    )
+    return drop_incomplete(credits.where(F.col("cast_gender").isin(1, 2))).distinct()

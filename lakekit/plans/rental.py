@@ -8,12 +8,15 @@ refuses to write when any key is duplicated, null or dangling.
 
 from __future__ import annotations
 
+import os
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import calendar_parts, normalize_time, parse_compact_date
-from lakekit.operators.clean import key_violations
-from lakekit.operators.model import latest_per_key, lookup_join, orphan_rows
+from lakekit.operators.model import audit_keys, latest_per_key, lookup_join
 from lakekit.session import job_dir
 from lakekit.sources import sinks
 from lakekit.sources.tables import read_table
@@ -42,19 +45,7 @@ FOREIGN_KEYS = [
 
 
 class KeyViolationError(RuntimeError):
-    """Raised by the normalize job when key checks fail.
-
-    ``violations`` and ``orphans`` are the full check results as DataFrames;
-    the message gives their number.
-    """
-
-    def __init__(self, violations: DataFrame, orphans: DataFrame):
-        self.violations = violations
-        self.orphans = orphans
-        super().__init__(
-            f"rental key checks failed; nothing was written. {violations.count()} primary-key and {orphans.count()} "
-            "foreign-key violations; the attributes violations and orphans hold all of them"
-        )
+    """Ends a scheduled run whose key checks failed, after its report was written."""
 
 
 def addresses(wide: DataFrame) -> DataFrame:
@@ -137,51 +128,100 @@ def normalize(wide: DataFrame) -> dict[str, DataFrame]:
     return {name: build(wide) for name, build in BUILDERS.items()}
 
 
+def audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """All violations of the declared keys: table_name, key_column, key_value, problem, n."""
+    references: dict[str, tuple[DataFrame, dict[str, str]]] = {}
+    for child, column, parent, _ in FOREIGN_KEYS:
+        references.setdefault(child, (tables[child], {}))[1][column] = parent
+    return audit_keys({t: (tables[t], key) for t, key in PRIMARY_KEYS.items()}, references)
+
+
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicate or null primary keys: table_name, key_value, n."""
-    parts = [key_violations(tables[t], k, t) for t, k in PRIMARY_KEYS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return audit(tables).where("problem != 'orphan'").select("table_name", "key_value", "n")
 
 
 def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Foreign-key values without a parent: child_table, child_column, key_value, n."""
-    parts = [
-        orphan_rows(tables[child], tables[parent], col, pcol).select(
-            F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), "key_value", "n"
-        )
-        for child, col, parent, pcol in FOREIGN_KEYS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def normalize_job(spark: SparkSession, wide: DataFrame, out_dir: str, fail_on_violation: bool = True) -> DataFrame:
-    """Split the wide table, check keys before any write, then write all
-    seven tables. On a violation nothing is written; the job raises
-    :class:`KeyViolationError` or, with ``fail_on_violation=False``, returns
-    the report with ``written`` false."""
-    tables = normalize(wide)
-    violations = check_keys(tables)
-    orphans = check_references(tables)
-    written = violations.isEmpty() and orphans.isEmpty()
+    found = audit(tables).where("problem = 'orphan'")
+    return found.select(F.col("table_name").alias("child_table"), F.col("key_column").alias("child_column"), "key_value", "n")
+
+
+def normalize_job(spark: SparkSession, wide: DataFrame, out_dir: str) -> DataFrame:
+    """Split the wide table, check the keys, and only then write all seven tables under ``tables``.
+
+    Every violation is reported under ``violations``, an empty table if there
+    is none. If there is one, earlier tables stay as they were. Returns one
+    row per table with its ``row_count`` and whether it was ``written``.
+    """
+    # Each table is built once; what is checked is what gets written.
+    built = f"{out_dir}/built/{uuid.uuid4().hex}"
+    sinks.write_all({n: lambda n=n, df=df: sinks.write_parquet(df, f"{built}/{n}") for n, df in normalize(wide).items()})
+    tables = {n: spark.read.parquet(f"{built}/{n}") for n in TABLES}
+    sinks.write_parquet(audit(tables), f"{out_dir}/violations")
+    written = spark.read.parquet(f"{out_dir}/violations").isEmpty()
     if written:
-        for name, df in tables.items():
-            sinks.write_parquet(df, f"{out_dir}/{name}")
-    elif fail_on_violation:
-        raise KeyViolationError(violations, orphans)
-    counts = [
-        tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        for n in TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return sinks.frozen_report(out.withColumn("written", F.lit(written)))
+        sinks.write_all({n: lambda n=n, df=df: sinks.write_parquet(df, f"{out_dir}/tables/{n}") for n, df in tables.items()})
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
+    return sinks.frozen_report(reduce(DataFrame.unionByName, counts).withColumn("written", F.lit(written)))
+
+
+def scheduled_normalize(spark: SparkSession, wide: DataFrame, out_dir: str) -> DataFrame:
+    """The job as a scheduler runs it: with violations it ends as failed, after its report."""
+    report = normalize_job(spark, wide, out_dir)
+    if not report.first()["written"]:
+        n = spark.read.parquet(f"{out_dir}/violations").count()
+        raise KeyViolationError(f"{n} key violations; no table was written. All are listed in {out_dir}/violations")
+    return report
+
+
+# Declared columns of the normalized tables in the catalog.
+TABLE_COLUMNS = {
+    "addresses": "city string, state string, country string",
+    "customers": "customer_id bigint, name string, city string",
+    "fuels": "fuel_id int, fuel_type string",
+    "cars": "car_id bigint, model string, chassis string, brand string, km bigint, year int, fuel_id int",
+    "sellers": "seller_id bigint, name string, sex smallint, state string",
+    "info": "rental_id bigint, pickup_date date, pickup_time string, return_date date, return_time string, km bigint, days int, daily_rate double",
+    "links": "rental_id bigint, customer_id bigint, car_id bigint, seller_id bigint",
+}
+
+# The star over the normalized tables, as views of the same schema.
+STAR_VIEWS = {
+    "dim_sellers": "SELECT seller_id AS code, name, state, sex FROM {db}.sellers",
+    "dim_cars": "SELECT c.car_id AS code, c.model, c.brand, c.year, c.km, f.fuel_type AS fuel, c.chassis "
+    "FROM {db}.cars c LEFT JOIN {db}.fuels f ON f.fuel_id = c.fuel_id",
+    "dim_customers": "SELECT c.customer_id AS code, c.name, c.city, a.state, a.country "
+    "FROM {db}.customers c LEFT JOIN {db}.addresses a ON a.city = c.city",
+    "dim_time": "SELECT date, date_format(date, 'yyyy') AS year, date_format(date, 'MM') AS month, date_format(date, 'dd') AS day "
+    "FROM (SELECT DISTINCT pickup_date AS date FROM {db}.info WHERE pickup_date IS NOT NULL)",
+    "fact_rentals": "SELECT l.rental_id, l.customer_id, l.car_id, l.seller_id, i.pickup_date, i.pickup_time, i.return_date, "
+    "i.return_time, i.days, i.daily_rate FROM {db}.links l LEFT JOIN {db}.info i ON i.rental_id = l.rental_id",
+}
+
+# A car whose fuel is listed twice stands twice in its dimension, so its brand is looked up by distinct code.
+STAR_REPORT = """
+SELECT t.year, t.month, c.brand, count(*) AS rentals, coalesce(sum(f.days), 0) AS rental_days,
+       coalesce(sum(f.days * f.daily_rate), 0D) AS revenue
+FROM {db}.fact_rentals f
+LEFT JOIN {db}.dim_time t ON t.date = f.pickup_date
+LEFT JOIN (SELECT DISTINCT code, brand FROM {db}.dim_cars) c ON c.code = f.car_id
+GROUP BY t.year, t.month, c.brand"""
+
+
+def star_job(spark: SparkSession, wide: DataFrame, out_dir: str, schema: str) -> DataFrame:
+    """Load the normalized tables into the catalog's ``schema``, define the star's views over them, and report from those.
+
+    Tables are created with declared columns and their files under
+    ``out_dir``; a rerun replaces their rows. Rows: rentals, days and revenue per
+    pick-up month and car brand.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name, df in normalize(wide).items():
+        sinks.load_table(spark, df, f"{schema}.{name}", TABLE_COLUMNS[name], f"{out_dir}/{name}")
+    for name, sql in STAR_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {sql.format(db=schema)}")
+    return spark.sql(STAR_REPORT.format(db=schema))
 
 
 def dim_sellers(t: dict[str, DataFrame]) -> DataFrame:
@@ -252,8 +292,13 @@ def rental_orphans(spark, root):
 
 
 def rental_normalize_job(spark, root):
-    wide = read_table(spark, root, "rental_wide")
-    return normalize_job(spark, wide, job_dir(spark, "rental_normalize", root), fail_on_violation=False)
+    return normalize_job(spark, read_table(spark, root, "rental_wide"), job_dir(spark, "rental_normalize", root))
+
+
+def rental_star_job(spark, root):
+    """Every source folder has a schema of its own in the catalog."""
+    out = job_dir(spark, "rental_star", root)
+    return star_job(spark, read_table(spark, root, "rental_wide"), out, f"rental_star_{os.path.basename(out)}")
 
 
 def rental_dim_sellers(spark, root):
@@ -362,3 +407,8 @@ UNION ALL SELECT 'cars', count(*), (SELECT w FROM ok) FROM cars
 UNION ALL SELECT 'sellers', count(*), (SELECT w FROM ok) FROM sellers
 UNION ALL SELECT 'info', count(*), (SELECT w FROM ok) FROM info
 UNION ALL SELECT 'links', count(*), (SELECT w FROM ok) FROM links"""
+RENTAL_STAR_JOB_SQL = f"""WITH {_RENTAL_CTES},
+fact AS (SELECT l.car_id, i.pickup_date, i.days, i.daily_rate FROM links l LEFT JOIN info i ON i.rental_id = l.rental_id)
+SELECT strftime(pickup_date, '%Y') AS year, strftime(pickup_date, '%m') AS month, brand, count(*)::BIGINT AS rentals,
+       coalesce(sum(days), 0)::BIGINT AS rental_days, coalesce(sum(days * daily_rate), 0)::DOUBLE AS revenue
+FROM fact LEFT JOIN cars USING (car_id) GROUP BY ALL"""

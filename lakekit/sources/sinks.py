@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from lakekit.sources.dated import ALL, replace_dates
 
 # Marks a null cell in landed delimited files, so that null and empty text
 # stay distinct when the files are read back (U+2400, SYMBOL FOR NULL).
@@ -20,19 +21,16 @@ CSV_WRITE = {
 }
 
 
-def land_raw(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str]) -> None:
-    """Store rows untransformed under Hive-style partition folders.
+def land_raw(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str], dates: Iterable = ()) -> None:
+    """Store rows untransformed under Hive-style partition folders, the last of which is the date.
 
-    Only the partitions present in ``df`` are replaced; other partitions
-    under ``path`` stay as they were. Delimited files mark nulls with
+    Folders present in ``df`` are replaced, and those of ``dates`` also when
+    ``df`` has no rows for them; others stay as they were. Delimited files mark nulls with
     ``RAW_NULL`` and write empty text as a quoted empty field.
     """
-    partition_by = list(partition_by)
-    writer = _grouped(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.options(**CSV_WRITE).option("nullValue", RAW_NULL)
-    writer.format(fmt).save(path)
+    by = list(partition_by)
+    options = {**CSV_WRITE, "nullValue": RAW_NULL} if fmt == "csv" else {}
+    replace_dates(df, path, by, lambda rows, to: _grouped(rows, by).write.partitionBy(*by).options(**options).format(fmt).save(to), dates)
 
 
 def _grouped(df: DataFrame, by: list[str]) -> DataFrame:
@@ -58,18 +56,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
 def write_by_ingest_date(
     df: DataFrame, path: str, column: str = "ingest_date", replace_all: bool = False, dates: Iterable[date] = ()
 ) -> None:
-    """Write Parquet partitioned by landing date; a rerun replaces only the
-    dates present in ``df`` (or the whole dataset with ``replace_all``).
+    """Write Parquet partitioned by landing date.
 
-    Of ``dates``, those stored earlier but absent from ``df`` are replaced by
-    an empty result.
+    A rerun replaces the dates present in ``df`` and those of ``dates``, which may
+    have no rows any more, or the whole dataset with ``replace_all``.
     """
-    mode = "static" if replace_all else "dynamic"
-    _grouped(df, [column]).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
-    if dates:
-        stored = df.sparkSession.read.schema(df.schema).parquet(path).select(column).where(F.col(column).isin(list(dates)))
-        for row in stored.distinct().join(df.select(column).distinct(), column, "left_anti").collect():
-            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
+    write = lambda rows, to: _grouped(rows, [column]).write.partitionBy(column).parquet(to)
+    replace_dates(df, path, [column], write, ALL if replace_all else dates)
 
 
 def write_json_partitioned(df: DataFrame, path: str, by: Iterable[str]) -> None:
@@ -78,14 +71,18 @@ def write_json_partitioned(df: DataFrame, path: str, by: Iterable[str]) -> None:
     _grouped(df, by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).json(path)
 
 
-def write_json_chunked(df: DataFrame, path: str, max_rows: int = 100, by: Iterable[str] = ()) -> None:
-    """JSON Lines files of at most ``max_rows`` records each; replaces only
-    the partitions present when ``by`` is given."""
+def write_json_chunked(df: DataFrame, path: str, max_rows: int = 100, by: Iterable[str] = (), dates: Iterable = ()) -> None:
+    """JSON Lines files of at most ``max_rows`` records each.
+
+    With ``by``, whose last column is the date, only the folders present in ``df`` and
+    those of ``dates`` are replaced.
+    """
     by = list(by)
-    writer = _grouped(df, by).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
     if by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by)
-    writer.json(path)
+        write = lambda rows, to: _grouped(rows, by).write.option("maxRecordsPerFile", max_rows).partitionBy(*by).json(to)
+        replace_dates(df, path, by, write, dates)
+    else:
+        df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).json(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str = "") -> None:
@@ -113,13 +110,10 @@ def snapshot_compressed(df: DataFrame, path: str, by: str = "run_date") -> None:
 
 def load_table(spark: SparkSession, df: DataFrame, name: str, ddl: str, location: str) -> DataFrame:
     """Create a Parquet table with declared columns at ``location`` (if it
-    does not exist) and insert ``df`` into it by column name list."""
+    does not exist) and fill it from ``df`` by column list, replacing its rows."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
-    view = f"_load_{name}"
-    df.createOrReplaceTempView(view)
     cols = ", ".join(df.columns)
-    spark.sql(f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {view}")
-    spark.catalog.dropTempView(view)
+    spark.sql(f"INSERT OVERWRITE TABLE {name} ({cols}) SELECT {cols} FROM {{rows}}", rows=df)
     return spark.table(name)
 
 

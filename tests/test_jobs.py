@@ -138,16 +138,25 @@ def test_rooms_summary_counts_zero_on_empty(spark):
 def test_rental_job_refuses_to_write_on_violations(spark, sf001):
     out = _fresh()
     wide = read_table(spark, sf001, "rental_wide")
-    with pytest.raises(rental.KeyViolationError):
-        rental.normalize_job(spark, wide, out)
-    assert not glob.glob(f"{out}/*")
-    report = rental.normalize_job(spark, wide, out, fail_on_violation=False).collect()
+    assert all(r["written"] for r in rental.normalize_job(spark, wide.limit(1), out).collect())
+    assert sorted(os.listdir(f"{out}/tables")) == sorted(rental.TABLES)
+    report = rental.normalize_job(spark, wide, out).collect()
     assert {r["table_name"] for r in report} == set(rental.TABLES) and not any(r["written"] for r in report)
-    clean = wide.dropDuplicates(["cidadeCliente"]).where("cidadeCliente is not null")
-    clean_out = _fresh()
-    rows = rental.normalize_job(spark, clean, clean_out, fail_on_violation=False).collect()
-    if all(r["written"] for r in rows):
-        assert sorted(os.listdir(clean_out)) == sorted(rental.TABLES)
+    tables = rental.normalize(wide)
+    stored = spark.read.parquet(f"{out}/violations")
+    assert stored.count() == rental.check_keys(tables).count() + rental.check_references(tables).count() > 0
+    assert spark.read.parquet(f"{out}/tables/links").count() == 1
+    with pytest.raises(rental.KeyViolationError):
+        rental.scheduled_normalize(spark, wide, out)
+
+
+def test_rental_star_rerun_replaces_its_tables(spark, sf0001):
+    wide = read_table(spark, sf0001, "rental_wide")
+    out = _fresh()
+    first = sorted(map(tuple, rental.star_job(spark, wide, out, "star_test").collect()), key=str)
+    assert sorted(map(tuple, rental.star_job(spark, wide, out, "star_test").collect()), key=str) == first
+    assert sum(r[3] for r in first) == rental.fact(rental.normalize(wide)).count() == spark.table("star_test.fact_rentals").count()
+    assert {t.name for t in spark.catalog.listTables("star_test")} >= {*rental.TABLES, *rental.STAR_VIEWS}
 
 
 def test_sales_backup_round_trip(spark, sf001):

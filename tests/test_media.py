@@ -15,6 +15,10 @@ CASES = [
     "media_trusted_api_titles",
     "media_trusted_api_cast",
     "media_trusted_api_genres",
+    "media_trusted_lead_titles",
+    "media_trusted_lead_cast",
+    "media_trusted_rejects",
+    "media_title_catalog",
     "media_conform_titles",
     "media_conform_credits",
     "media_conform_genres",
@@ -43,7 +47,10 @@ def test_media_matches_sql(spark, sf001, name):
     assert_same(getattr(q, name)(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["media_dim_cast", "media_fact", "popularity_by_year", "gender_share_by_era"])
+ODD_CASES = ["media_trusted_csv_titles", "media_trusted_api_titles", "media_trusted_lead_titles", "media_trusted_lead_cast", "media_trusted_rejects", "media_title_catalog"]
+
+
+@pytest.mark.parametrize("name", [*ODD_CASES, "media_dim_cast", "media_fact", "popularity_by_year", "gender_share_by_era"])
 def test_media_matches_sql_on_odd_rows(spark, odd, name):
     sql = getattr(media_sql, name.upper() + "_SQL")
     assert_same(getattr(q, name)(spark, odd), odd, sql)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from lakekit.functions import columns as C
 from lakekit.functions.draws import uniform
 from lakekit.operators import analyze
-from lakekit.operators.clean import dedup_by_key, fill_nulls, key_violations, nullify_tokens
+from lakekit.operators.clean import dedup_by_key, fill_nulls, nullify_tokens
 from lakekit.operators.keys import sequence_key
-from lakekit.operators.model import expand_join, latest_per_key, lookup_join, orphan_rows
+from lakekit.operators.model import audit_keys, expand_join, latest_per_key, lookup_join
 
 
 def test_sequence_key_matches_sorted_position(spark):
@@ -45,7 +45,7 @@ def test_expand_join_equals_plain_left_join(spark):
     right = [("t", f"c{j}") for j in range(200)] + [("u", "x"), ("u", "x"), (None, "n")]
     ldf = spark.createDataFrame(left, "k string, a int")
     rdf = spark.createDataFrame(right, "k string, b string")
-    got = sorted(map(tuple, expand_join(ldf, rdf, ["k"], max_pairs=100, max_splits=8).collect()), key=str)
+    got = sorted(map(tuple, expand_join(ldf, rdf, ["k"], max_pairs=100).collect()), key=str)
     want = sorted(map(tuple, ldf.join(rdf, "k", "left").collect()), key=str)
     assert got == want
 
@@ -57,12 +57,26 @@ def test_lookup_join_keeps_null_keys(spark):
     assert got == sorted([(1, "a", "one"), (1, "a", "uno"), (None, "b", None), (2, "c", None), (2, "c", None)], key=str)
 
 
-def test_orphans_and_key_violations(spark):
-    child = spark.createDataFrame([(1,), (2,), (2,), (None,), (9,)], "p int")
-    parent = spark.createDataFrame([(1,), (1,), (None,)], "p int")
-    assert sorted(map(tuple, orphan_rows(child, parent, "p", "p").collect())) == [("2", 2), ("9", 1)]
-    kv = sorted(map(tuple, key_violations(parent, "p", "parent").collect()), key=str)
-    assert kv == sorted([("parent", "1", 2), ("parent", None, 1)], key=str)
+def test_audit_of_keys_and_references(spark):
+    child = spark.createDataFrame([(1, "a"), (2, "a"), (2, "x"), (None, None), (9, "a")], "p int, q string")
+    parent = spark.createDataFrame([(1,), (1,), (None,), (None,), (4,)], "p int")
+    other = spark.createDataFrame([("a",)], "q string")
+    found = audit_keys({"parent": (parent, "p"), "other": (other, "q")}, {"child": (child, {"p": "parent", "q": "other"})})
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("parent", "p", "1", "duplicate", 2), ("parent", "p", None, "null", 2),
+        ("child", "p", "2", "orphan", 2), ("child", "p", "9", "orphan", 1), ("child", "q", "x", "orphan", 1),
+    ], key=str)
+
+
+def test_joins_read_each_side_once(spark):
+    df = spark.range(100).select("id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"))
+    joined = lookup_join(df, spark.range(5).select(F.col("id").alias("k"), F.lit("x").alias("name")), "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Range (") == 2 and "_scatter" in plan.split("hashpartitioning(")[1].split(")")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_latest_and_dedup(spark):
@@ -181,7 +195,7 @@ def test_hot_key_expansion_is_spread_over_tasks(spark):
     # one key holds most rows on both sides
     left = spark.createDataFrame([("h", i) for i in range(50)] + [(f"k{i}", i) for i in range(20)], "k string, a int")
     right = spark.createDataFrame([("h", j) for j in range(400)] + [(f"k{i}", i) for i in range(20)], "k string, b int")
-    out = expand_join(left, right, ["k"], max_pairs=2000, max_splits=16)
+    out = expand_join(left, right, ["k"], max_pairs=2000)
     hot = out.where("k = 'h'")
     assert hot.count() == 50 * 400
     # as on large inputs: no broadcast and no merging of small partitions
