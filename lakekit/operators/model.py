@@ -9,6 +9,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
@@ -59,19 +60,27 @@ def audit_keys(keys: Mapping[str, tuple[DataFrame, str]], references: Mapping[st
     row per table. ``orphan``: a value that the table referred to lacks.
     """
 
-    def stacked(df: DataFrame, entries: list[tuple[str, str, str, str]]) -> DataFrame:
-        names = ("parent", "table_name", "key_column")
-        values = [
-            F.struct(*[F.lit(x).alias(n) for n, x in zip(names, entry, strict=False)], F.col(entry[2]).cast("string").alias("key_value"))
-            for entry in entries
-        ]
+    roles = [(table, table, key, True) for table, (_, key) in keys.items()]
+    roles += [(parent, table, column, False) for table, (_, columns) in references.items() for column, parent in columns.items()]
+
+    def stacked(table: str, df: DataFrame, is_key: bool) -> DataFrame:
+        """One narrow row per value, with the number of its role; whole numbers aren't turned into text yet."""
+        values = []
+        for role, (_, owner, column, own) in enumerate(roles):
+            if (owner, own) == (table, is_key):
+                whole = isinstance(df.schema[column].dataType, IntegralType)
+                number, text = (F.col(column), F.lit(None)) if whole else (F.lit(None), F.col(column))
+                values.append(F.struct(F.lit(role).alias("role"), number.cast("long").alias("number"), text.cast("string").alias("text")))
         return df.select(F.inline(F.array(*values)))
 
-    held = reduce(DataFrame.unionByName, [stacked(df, [(t, t, key)]) for t, (df, key) in keys.items()])
-    used = reduce(DataFrame.unionByName, [stacked(df, [(parent, t, c) for c, parent in columns.items()]) for t, (df, columns) in references.items()])
-    used = used.where(F.col("key_value").isNotNull())
-    rows = held.withColumn("is_key", F.lit(True)).unionByName(used.withColumn("is_key", F.lit(False)))
-    counts = rows.groupBy("parent", "key_value", "is_key", "table_name", "key_column").agg(F.count(F.lit(1)).alias("n"))
+    held = [stacked(table, df, True) for table, (df, _) in keys.items()]
+    used = [stacked(table, df, False).where("number is not null or text is not null") for table, (df, _) in references.items()]
+    counts = reduce(DataFrame.unionByName, held + used).groupBy("role", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    named = F.array(*[
+        F.struct(F.lit(p).alias("parent"), F.lit(t).alias("table_name"), F.lit(c).alias("key_column"), F.lit(k).alias("is_key")) for p, t, c, k in roles
+    ])
+    counts = counts.select(named[F.col("role")].alias("r"), F.coalesce(F.col("number").cast("string"), "text").alias("key_value"), "n")
+    counts = counts.select("r.*", "key_value", "n")
     # Per value at most one entry for the key and one per referring column.
     entry = F.struct("is_key", "table_name", "key_column", "n")
     found = counts.groupBy("parent", "key_value").agg(F.collect_list(entry).alias("entries"), F.max("is_key").alias("known"))

@@ -72,3 +72,23 @@ def test_trusted_titles_stream_deduplicates_repeats(spark):
     assert got.count() == 2
     again = incremental_trusted_titles(spark, landed, sink, ck)
     assert _rows(again) == _rows(got)
+
+
+def test_trusted_titles_stream_without_documents_and_with_known_ones(spark):
+    """Made-up documents: none at first, then one that arrives twice."""
+    base = tempfile.mkdtemp(prefix="stream-docs-")
+    landed, sink, ck = f"{base}/landed", f"{base}/sink", f"{base}/ck"
+    os.makedirs(landed)
+    assert incremental_trusted_titles(spark, landed, sink, ck).count() == 0
+    doc = {
+        "source_file": "raw/api/json/movies/2024/03/01/movies_01.json", "kind": "movie", "id": 1, "imdb_id": "tt1",
+        "title": "Um", "original_title": "One", "release_date": "2001-02-03", "popularity": 1.0, "vote_average": 7.0, "vote_count": 10,
+        "genres": [{"id": 80, "name": "Crime"}], "credits": {"cast": [{"name": "Ana", "character": "X", "gender": 1}]},
+    }
+    files = []
+    for arrival in ("a", "b"):
+        with open(f"{landed}/{arrival}.json", "w", encoding="utf-8") as fh:
+            fh.write(json.dumps(doc) + "\n")
+        assert incremental_trusted_titles(spark, landed, sink, ck).count() == 1
+        files.append({name: os.path.getmtime(os.path.join(sink, "ingest_date=2024-03-01", name)) for name in os.listdir(f"{sink}/ingest_date=2024-03-01")})
+    assert files[0] == files[1]
