@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.arrow_text import PrefixHash, text_slices
-from lakekit.llm.storage import stored
+from lakekit.llm.storage import stored, with_row_key
 from lakekit.sources.tables import read_table
 
 #: Bytes of a string that must not occur twice.
@@ -32,7 +32,8 @@ GRAM = 64
 SHARD_BYTES = 1 << 20
 #: Different stretches around one gram that go to one shard.
 SHARD_STRETCHES = 1000
-_PLACE_BITS = 28
+#: Room for any place in a text: a row holds less than 2 GiB.
+_PLACE_BITS = 31
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -296,11 +297,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A string of ``length`` bytes is repeated if it starts at another place of
     any text too; all occurrences go. Returns the id, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining
-    bytes joined. A null text is empty. Ids are integers and must be unique.
+    bytes joined. A null text is empty. Ids may be missing or repeated: every
+    row is a text of its own. Without documents there are no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows, key = with_row_key(docs.select(F.col(id_col).alias("name"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    rows = rows.withColumnRenamed(key, "id")
+    texts = rows.select("id", "text")
     ranges = repeated_ranges(texts, length).groupBy(F.col("id").alias("owner")).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    joined = texts.join(ranges.hint("shuffle_hash"), F.col("id") == F.col("owner"), "left").select("id", "text", "ranges")
+    joined = rows.join(ranges.hint("shuffle_hash"), F.col("id") == F.col("owner"), "left").select("name", "text", "ranges")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -317,10 +321,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             kinds = [pa.int64()] * 3 + [pa.binary()]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["name", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    removed = joined.mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return removed.withColumnRenamed("id", id_col)
+    name = rows.schema["name"].dataType.simpleString()
+    removed = joined.mapInArrow(remove, f"name {name}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return removed.withColumnRenamed("name", id_col)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

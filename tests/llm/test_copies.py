@@ -165,6 +165,15 @@ def test_removed_repeats(spark, monkeypatch, stretches):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found} == expected_removal(texts, 90)
 
 
+def test_repeats_of_rows_without_ids_of_their_own(spark):
+    shared = "these words stand in two of the texts and are long enough to go from both"
+    texts = [(1, shared), (1, f"only here {shared}"), (None, "a text of its own, with the id of none and no repeats at all"), (None, None)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id int, text string"), length=70).collect()
+    assert sorted((str(r[0]), r[2], bytes(r[4]).decode()) for r in found) == [
+        ("1", len(shared), ""), ("1", len(shared), "only here "), ("None", 0, ""), ("None", 0, texts[2][1])
+    ]
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(5)
     for letters in (1, 2, 4):
