@@ -52,33 +52,6 @@ def sorted_string_agg(df: DataFrame, by: Sequence[str], col: str, sep: str = ","
     return df.groupBy(*by).agg(F.concat_ws(sep, F.array_sort(F.collect_list(col))).alias(name or col))
 
 
-def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
-    """Quartiles (linear interpolation), whiskers within 1.5 IQR, outlier
-    count and size per group.
-
-    The exact percentile aggregate keeps a value→count map, so memory grows
-    with the distinct values of a group, not its rows.
-    """
-    vals = df.where(F.col(col).isNotNull()).select(by, col)
-    q = vals.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(col, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
-    q = q.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    )
-    joined = vals.join(q.select(by, "_lo", "_hi"), by)
-    v = F.col(col)
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    w = joined.groupBy(by).agg(
-        F.min(F.when(inside, v)).alias("lower_whisker"),
-        F.max(F.when(inside, v)).alias("upper_whisker"),
-        F.count_if(~inside).cast("bigint").alias("outliers"),
-    )
-    return q.drop("_lo", "_hi").join(w, by)
-
-
 def ledger_balance(df: DataFrame, amount: str, kind: str, credit, debit, by: Sequence[str] = ()) -> DataFrame:
     """Credits minus debits per key; other kinds and null amounts count 0."""
     signed = F.when(F.col(kind) == credit, F.col(amount)).when(F.col(kind) == debit, -F.col(amount))
@@ -132,6 +105,21 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= n)
 
 
+def top_n_in_rounds(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, spread: Sequence[str], rank: str = "rank") -> DataFrame:
+    """Like :func:`top_n_per_group`, for few large groups and an ``n`` in the thousands.
+
+    Spark cuts groups before the shuffle only for small ``n``. Here each group is
+    dealt over all tasks by the hash of its ``spread`` columns and cut there;
+    rounds with ever fewer tasks cut what is left, a few dozen lists at a time.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while tasks > 1:
+        share = Window.partitionBy(*by, F.pmod(F.xxhash64(*spread), F.lit(tasks))).orderBy(*order)
+        df = df.withColumn(rank, F.row_number().over(share)).where(F.col(rank) <= n)
+        tasks //= 32
+    return top_n_per_group(df, by, order, n, rank)
+
+
 def numbered(df: DataFrame, order: Sequence, name: str = "position") -> DataFrame:
     """Number all rows 1..N in ``order`` without a single-partition window."""
     return sequence_key(df, order, name).withColumn(name, F.col(name).cast("int"))

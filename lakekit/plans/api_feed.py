@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import date_from_path
-from lakekit.operators.analyze import page_numbers, top_k
+from lakekit.operators.analyze import page_numbers, top_n_in_rounds
 from lakekit.session import job_dir
 from lakekit.sources import sinks
 from lakekit.operators.nested import attach_details, first_elements
@@ -81,29 +81,10 @@ def discover_titles(
     )
     kept = cand.where(keep)
     order = [F.col("vote_count").desc_nulls_last(), F.col("id").asc()]
-    ranked = top_per_kind(kept, order, pages_kept * page_size)
+    ranked = top_n_in_rounds(kept, ["kind"], order, pages_kept * page_size, spread=["id"])
     return ranked.select("kind", "rank", page_numbers(F.col("rank"), page_size).alias("page"), "id", "title", "vote_count")
 
 
-def top_per_kind(df: DataFrame, order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of each kind in ``order``, numbered 1..n.
-
-    A window per kind would send each kind, about half of all rows, to one
-    task, since Spark applies its partial group limit only to small ``n``.
-    Kinds are a short fixed category, so each kind is cut with its own
-    take-ordered top-k (a partial top-k in every partition, merged over at
-    most ``n`` rows per partition) and the results are stacked.
-    """
-    kinds = [r[0] for r in df.select("kind").distinct().collect()]
-    parts = [top_k(df.where(F.col("kind").eqNullSafe(k)), order, n, rank=None) for k in kinds]
-    if not parts:
-        return df.withColumn("rank", F.lit(None).cast("int")).limit(0)
-    top = parts[0]
-    for p in parts[1:]:
-        top = top.unionByName(p)
-    return top.withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy(*order)).cast("int"))
-
-
 def title_details(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """Each listed title replaced by its chosen detail document: latest
     landing date, then most votes, then smallest file. Titles without a

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import affix_label, parse_double, parse_long, parse_number
-from lakekit.operators.analyze import box_stats, keep_top_groups, numbered, top_k, top_k_distinct, value_shares
+from lakekit.operators.analyze import keep_top_groups, numbered, top_k, top_k_distinct, value_shares
+from lakekit.operators.quantiles import box_stats, exact_quantiles
 from lakekit.sources.tables import read_table
 
 MATURE = "Mature 17+"
@@ -92,9 +93,9 @@ def apps_reviews_by_rating(spark: SparkSession, root: str) -> DataFrame:
 def apps_installs_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Total and exact median installs per category; every listing counts."""
     apps = _clean(spark, root).where(F.col("category").isNotNull())
-    return apps.groupBy("category").agg(
-        F.sum("installs").cast("bigint").alias("total_installs"), F.median("installs").alias("median_installs")
-    )
+    totals = apps.groupBy("category").agg(F.sum("installs").cast("bigint").alias("total_installs"))
+    medians = exact_quantiles(apps, "category", "installs", {"median_installs": 0.5}).drop("n")
+    return totals.join(medians, "category", "left")
 
 
 def apps_rating_spread(spark: SparkSession, root: str) -> DataFrame:

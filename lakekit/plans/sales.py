@@ -25,12 +25,8 @@ BACKUP_SCHEMA = (
 )
 
 
-def partial_reports(lines: DataFrame) -> DataFrame:
-    """Per file: earliest and latest valid sale date and line count.
-
-    These partial aggregates merge by min, max and sum, so lines of one file
-    arriving in several batches combine into the same report.
-    """
+def file_totals(lines: DataFrame) -> DataFrame:
+    """Per file: earliest and latest valid sale date and line count. Lines may also be a stream."""
     return lines.groupBy("source_file").agg(
         F.min(parse_dmy("data")).alias("first_date"),
         F.max(parse_dmy("data")).alias("last_date"),
@@ -38,13 +34,10 @@ def partial_reports(lines: DataFrame) -> DataFrame:
     )
 
 
-def format_reports(partials: DataFrame, run_time: str = RUN_TIME) -> DataFrame:
-    """Merge partial aggregates per file and format the report line."""
-    merged = partials.groupBy("source_file").agg(
-        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("row_count").alias("row_count")
-    )
+def format_reports(totals: DataFrame, run_time: str = RUN_TIME) -> DataFrame:
+    """The report line of each file's totals."""
     run_date = date_from_path(F.col("source_file"))
-    return merged.select(
+    return totals.select(
         "source_file",
         run_date.alias("run_date"),
         F.concat(format_date(run_date, "yyyy/MM/dd"), F.lit(" " + run_time)).alias("report_stamp"),
@@ -55,7 +48,7 @@ def format_reports(partials: DataFrame, run_time: str = RUN_TIME) -> DataFrame:
 
 
 def daily_reports(lines: DataFrame, run_time: str = RUN_TIME) -> DataFrame:
-    return format_reports(partial_reports(lines), run_time)
+    return format_reports(file_totals(lines), run_time)
 
 
 def previews(lines: DataFrame, n: int = PREVIEW_LINES) -> DataFrame:

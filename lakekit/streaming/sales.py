@@ -1,13 +1,12 @@
 """Streaming sales report: report on newly landed sales files as they arrive.
 
-The landed folder is read as a file stream. Each micro-batch reduces its
-lines to per-file partial aggregates (earliest date, latest date, line
-count) and stores them under its batch id, so a replayed batch overwrites
-its own partial instead of adding to it. The report rows of the run dates a
-batch touched are then recomputed from all partials of those dates, which
-gives the right values even when one file's lines arrive in several batches.
-The checkpoint records which files were processed, so a restart neither
-loses nor repeats a file.
+The landed folder is read as a file stream, and the stream's keyed state holds
+each file's running totals: earliest date, latest date and line count. A batch
+reads its own lines and the state of the files they belong to, whatever was
+processed before, and stores the new report lines of those files under its
+batch id; a replayed batch overwrites its own. The latest line of a file counts.
+The checkpoint records processed files and state, so a restart neither loses
+nor repeats a file, even one whose lines arrive in several batches.
 """
 
 from __future__ import annotations
@@ -15,37 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import date_from_path
-from lakekit.plans.sales import RUN_TIME, format_reports, partial_reports
+from lakekit.plans.sales import REPORT_COLUMNS, RUN_TIME, file_totals, format_reports
 from lakekit.sources.sinks import RAW_NULL
 
 LINE_SCHEMA = "source_file string, line_no bigint, id string, produto string, quantidade string, preco string, data string"
 
 REPORT_SCHEMA = (
-    "source_file string, run_date date, report_stamp string, first_sale string, last_sale string, row_count long, report_date string"
+    "source_file string, run_date date, report_stamp string, first_sale string, last_sale string, row_count long, batch_id long"
 )
 
 
-def _update(spark: SparkSession, out: str, run_time: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partials = partial_reports(batch).withColumn("batch_id", F.lit(batch_id))
-        (
-            partials.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{out}/partials")
-        )
-        dates = partials.select(date_from_path(F.col("source_file")).alias("d")).distinct()
-        stored = spark.read.parquet(f"{out}/partials").withColumn("d", date_from_path(F.col("source_file")))
-        # Files without a date in their path belong to one undated group.
-        touched = stored.join(dates.withColumnRenamed("d", "day"), F.col("d").eqNullSafe(F.col("day")), "left_semi").drop("d", "batch_id")
-        report = format_reports(touched, run_time).withColumn("report_date", F.coalesce(F.col("run_date").cast("string"), F.lit("none")))
-        (
-            report.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report_date")
-            .parquet(f"{out}/report")
-        )
+def _store(out: str, run_time: str):
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        report = format_reports(touched, run_time).withColumn("batch_id", F.lit(batch_id))
+        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/report")
 
     return handle
 
@@ -55,14 +37,14 @@ def incremental_sales_report(
 ) -> DataFrame:
     """Process every sales file landed under ``landed`` (headed CSV) that the
     checkpoint has not seen, update the report under ``out`` and return it."""
-    spark.createDataFrame([], REPORT_SCHEMA).write.mode("append").partitionBy("report_date").parquet(f"{out}/report")
+    spark.createDataFrame([], REPORT_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(f"{out}/report")
     reader = spark.readStream.schema(LINE_SCHEMA).option("header", True).option("escape", '"')
     reader = reader.option("multiLine", True).option("nullValue", RAW_NULL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.option("recursiveFileLookup", True).csv(landed)
+    lines = reader.option("recursiveFileLookup", True).csv(landed)
     query = (
-        stream.writeStream.foreachBatch(_update(spark, out, run_time))
+        file_totals(lines).writeStream.outputMode("update").foreachBatch(_store(out, run_time))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -72,7 +54,7 @@ def incremental_sales_report(
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:
-    """The report so far; without any landed file it has no rows."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").select(
-        "source_file", "run_date", "report_stamp", "first_sale", "last_sale", "row_count"
-    )
+    """The latest report line of every file; without any landed file there is none."""
+    stored = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report")
+    latest = stored.groupBy("source_file").agg(F.max_by(F.struct(*REPORT_COLUMNS[1:]), "batch_id").alias("report"))
+    return latest.select("source_file", "report.*")

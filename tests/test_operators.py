@@ -9,11 +9,12 @@ import datetime
 import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lakekit.functions import columns as C
 from lakekit.functions.draws import uniform
-from lakekit.operators import analyze
+from lakekit.operators import analyze, quantiles
 from lakekit.operators.clean import dedup_by_key, fill_nulls, nullify_tokens
 from lakekit.operators.keys import sequence_key
 from lakekit.operators.model import audit_keys, expand_join, latest_per_key, lookup_join
@@ -165,11 +166,29 @@ def test_analysis_operators(spark):
 def test_box_stats_match_linear_quantiles(spark):
     vals = [1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 40.0, None]
     df = spark.createDataFrame([("c", v) for v in vals], "g string, v double")
-    r = analyze.box_stats(df, "g", "v").collect()[0]
+    r = quantiles.box_stats(df, "g", "v").collect()[0]
     assert (r["n"], r["q1"], r["median"], r["q3"]) == (7, 2.0, 3.0, 4.5)
     assert (r["lower_whisker"], r["upper_whisker"], r["outliers"]) == (1.0, 5.0, 1)
 
 
+def test_quantiles_match_sorted_values_when_one_group_is_large(spark):
+    rows = [("hot", float((i * 37) % 1009)) for i in range(3000)] + [("two", 1.0), ("two", 4.0), ("none", None), (None, 3.0), ("one", -2.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["n"], r["low"], r["mid"]) for r in quantiles.exact_quantiles(df, "g", "v", {"low": 0.1, "mid": 0.5}).collect()}
+    hot = [v for g, v in rows if g == "hot"]
+    assert got == {"hot": (3000, *np.quantile(hot, [0.1, 0.5])), "two": (2, 1.3, 2.5), "one": (1, -2.5, -2.5)}
+    assert quantiles.box_stats(df.limit(0), "g", "v").count() == 0
+
+
+def test_top_n_in_rounds_equals_one_sort_per_group(spark):
+    rows = [("a", (i * 7919) % 500, i) for i in range(4000)] + [("b", None, 1), ("b", 3, 2), (None, 1, 5)]
+    df = spark.createDataFrame(rows, "g string, v int, i int")
+    order = [F.col("v").desc_nulls_last(), F.col("i")]
+    got = {(r["g"], r["rank"]): r["i"] for r in analyze.top_n_in_rounds(df, ["g"], order, 1500, spread=["i"]).collect()}
+    a = sorted((r for r in rows if r[0] == "a"), key=lambda r: (-r[1], r[2]))[:1500]
+    assert got == {("a", k + 1): r[2] for k, r in enumerate(a)} | {("b", 1): 2, ("b", 2): 1, (None, 1): 5}
+
+
 def test_either_key_join_equals_or_condition(spark):
     from lakekit.operators.model import either_key_join
 

@@ -44,6 +44,12 @@ def test_sales_report_merges_batches_and_restarts(spark):
     report = {r["source_file"]: r for r in got2.collect()}
     assert (report[a]["first_sale"], report[a]["last_sale"], report[a]["row_count"]) == ("15/12/2022", "01/02/2023", 4)
     assert report[b]["report_stamp"] == "2024/05/31 15:27"
+    # A batch stores the files it touched and no others.
+    _write(f"{landed}/three", "part-3.csv", [f"{b},3,2,x,1,1.0,"])
+    got2 = incremental_sales_report(spark, landed, out, ck)
+    batches = spark.read.parquet(f"{out}/report").groupBy("batch_id").agg({"source_file": "collect_set"}).orderBy("batch_id")
+    assert [sorted(r[1]) for r in batches.collect()] == [[a], [a, b], [b]]
+    assert {r["source_file"]: r["row_count"] for r in got2.collect()} == {a: 4, b: 2}
     got3 = incremental_sales_report(spark, landed, out, ck)
     assert _rows(got3) == _rows(got2)
 
