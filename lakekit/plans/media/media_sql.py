@@ -411,3 +411,17 @@ SELECT kind, title_id, name, release_year, vote_average, vote_count,
        EXISTS (SELECT 1 FROM titles t WHERE t.kind = b.kind AND t.title_id = b.title_id AND feed = 'csv') AS in_csv,
        EXISTS (SELECT 1 FROM titles t WHERE t.kind = b.kind AND t.title_id = b.title_id AND feed = 'api') AS in_api
 FROM best b"""
+
+PERFORMER_AGE_BANDS_SQL = f"""
+WITH people AS (SELECT DISTINCT kind, title_id, cast_name, cast_birth_year FROM ({MEDIA_TRUSTED_CSV_CAST_SQL})
+                WHERE cast_gender IN ('actress', 'actor')),
+released AS (SELECT kind, title_id, min(release_year) AS release_year FROM ({MEDIA_TRUSTED_CSV_TITLES_SQL}) GROUP BY ALL),
+aged AS (SELECT kind, release_year, release_year - cast_birth_year AS age FROM people JOIN released USING (kind, title_id)),
+bands AS (
+  SELECT kind, release_year, age_band, count(*) FILTER (age >= low AND age < high) AS appearances, count(*) AS everyone
+  FROM aged, (VALUES ('young', 0, 30), ('adult', 30, 60), ('elderly', 60, 100000)) b(age_band, low, high) WHERE age >= 0 GROUP BY ALL
+)
+SELECT b.kind, b.release_year, b.age_band, b.appearances::BIGINT AS appearances, b.appearances / b.everyone AS share,
+       s.appearances / s.everyone - m.appearances / m.everyone AS series_minus_movie
+FROM bands b LEFT JOIN bands s ON s.kind = 'series' AND s.release_year = b.release_year AND s.age_band = b.age_band
+LEFT JOIN bands m ON m.kind = 'movie' AND m.release_year = b.release_year AND m.age_band = b.age_band"""

@@ -146,6 +146,11 @@ def gender_share_by_era(spark: SparkSession, root: str) -> DataFrame:
     return ans.gender_share_by_era(star["titles"], star["credits"], star["genres"])
 
 
+def performer_age_bands(spark: SparkSession, root: str) -> DataFrame:
+    feed = read_table(spark, root, "title_artist_feed")
+    return ans.performer_age_bands(tr.csv_titles(feed), tr.csv_cast(feed))
+
+
 def genre_combo_popularity(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
     return ans.genre_combo_popularity(star["titles"], star["credits"], star["genres"])

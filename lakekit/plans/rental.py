@@ -251,6 +251,28 @@ def fact(t: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def fleet_use(t: dict[str, DataFrame]) -> DataFrame:
+    """Per month and car brand: the fleet, car days out, car days booked more than once, and the share of days out.
+
+    A car is out from its pick-up date to the day before its return, or on
+    that one day if both are equal. Rentals without both dates in order don't count.
+    """
+    rentals = fact(t).where("return_date >= pickup_date and car_id is not null")
+    last = F.greatest(F.date_sub("return_date", 1), F.col("pickup_date"))
+    days = rentals.select("car_id", "rental_id", F.explode(F.sequence("pickup_date", last)).alias("day"))
+    # One row per car and day before any join: two different rentals show in the smallest and largest id.
+    out = days.groupBy("car_id", "day").agg((F.min("rental_id") != F.max("rental_id")).alias("double"))
+    per_car = out.groupBy("car_id", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days_out"), F.count_if("double").alias("double_booked")
+    )
+    used = per_car.join(t["cars"].select("car_id", "brand"), "car_id").groupBy("month", "brand")
+    used = used.agg(F.sum("days_out").alias("days_out"), F.sum("double_booked").alias("double_booked"))
+    fleet = t["cars"].groupBy(F.col("brand").alias("owned")).agg(F.count(F.lit(1)).alias("fleet"))
+    share = F.col("days_out") / (F.col("fleet") * F.dayofmonth(F.last_day("month")))
+    joined = used.join(fleet, F.col("brand").eqNullSafe(F.col("owned")))
+    return joined.select("month", "brand", "fleet", "days_out", "double_booked", share.alias("utilization"))
+
+
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return normalize(read_table(spark, root, "rental_wide"))
 
@@ -321,6 +343,10 @@ def rental_fact(spark, root):
     return fact(_tables(spark, root))
 
 
+def rental_fleet_use(spark, root):
+    return fleet_use(_tables(spark, root))
+
+
 _T = r"""CASE WHEN regexp_full_match({c}, '([01]?[0-9]|2[0-3]):[0-5][0-9]') THEN lpad(split_part({c}, ':', 1), 2, '0') || ':' || split_part({c}, ':', 2) || ':00' END"""
 _D = r"""CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN try_strptime({c}, '%Y%m%d')::DATE END"""
 
@@ -412,3 +438,15 @@ fact AS (SELECT l.car_id, i.pickup_date, i.days, i.daily_rate FROM links l LEFT
 SELECT strftime(pickup_date, '%Y') AS year, strftime(pickup_date, '%m') AS month, brand, count(*)::BIGINT AS rentals,
        coalesce(sum(days), 0)::BIGINT AS rental_days, coalesce(sum(days * daily_rate), 0)::DOUBLE AS revenue
 FROM fact LEFT JOIN cars USING (car_id) GROUP BY ALL"""
+RENTAL_FLEET_USE_SQL = f"""WITH {_RENTAL_CTES},
+days AS (
+  SELECT car_id, l.rental_id, unnest(generate_series(pickup_date, greatest(return_date - 1, pickup_date), INTERVAL 1 DAY))::DATE AS day
+  FROM links l JOIN info i ON i.rental_id = l.rental_id WHERE return_date >= pickup_date
+),
+car_days AS (SELECT car_id, day, count(DISTINCT rental_id) AS rentals FROM days GROUP BY ALL),
+fleet AS (SELECT brand, count(*) AS fleet FROM cars GROUP BY brand)
+SELECT date_trunc('month', day)::DATE AS month, c.brand, any_value(fleet)::BIGINT AS fleet, count(*)::BIGINT AS days_out,
+       count(*) FILTER (rentals > 1)::BIGINT AS double_booked,
+       count(*) / (any_value(fleet) * day(last_day(date_trunc('month', day)::DATE)))::DOUBLE AS utilization
+FROM car_days JOIN cars c USING (car_id) JOIN fleet f ON f.brand IS NOT DISTINCT FROM c.brand
+GROUP BY date_trunc('month', day), c.brand"""

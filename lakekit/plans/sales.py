@@ -65,6 +65,18 @@ def consolidate(spark: SparkSession, reports: DataFrame, path: str) -> DataFrame
     return spark.read.parquet(path).select("seq", "run_date", "source_file", "report_stamp", "first_sale", "last_sale", "row_count")
 
 
+def revenue_by_product(lines: DataFrame) -> DataFrame:
+    """Lines, units and revenue per sale month and product; what can't be read adds nothing, but its line counts."""
+    quantity = F.when(F.col("quantidade").rlike(r"^-?[0-9]+\z"), F.col("quantidade").try_cast("bigint"))
+    price = F.when(F.col("preco").rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), F.col("preco").try_cast("double"))
+    month = F.trunc(parse_dmy("data"), "month")
+    return lines.groupBy(month.alias("month"), F.col("produto").alias("product")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.coalesce(F.sum(quantity), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(quantity * price), F.lit(0.0)).alias("revenue"),
+    )
+
+
 def backup(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Gzip-compressed copy of every line under run_date=<date>; a rerun
     replaces only the dates present. Returns lines stored per run date."""
@@ -91,6 +103,10 @@ def sales_report_preview(spark: SparkSession, root: str) -> DataFrame:
     return previews(_lines(spark, root))
 
 
+def sales_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_by_product(_lines(spark, root))
+
+
 def sales_consolidated_report(spark: SparkSession, root: str) -> DataFrame:
     path = job_dir(spark, "sales_consolidated", root) + "/report"
     return consolidate(spark, daily_reports(_lines(spark, root)), path)
@@ -130,6 +146,15 @@ SELECT row_number() OVER (ORDER BY run_date, source_file)::INTEGER AS seq, run_d
 FROM ({SALES_DAILY_REPORT_SQL})
 """
 
+SALES_REVENUE_BY_PRODUCT_SQL = f"""
+SELECT date_trunc('month', {_DMY})::DATE AS month, produto AS product, count(*)::BIGINT AS line_count,
+       coalesce(sum(q), 0)::BIGINT AS units, coalesce(sum(q * p), 0)::DOUBLE AS revenue
+FROM (SELECT *, CASE WHEN regexp_full_match(quantidade, '-?[0-9]+') THEN TRY_CAST(quantidade AS BIGINT) END AS q,
+             CASE WHEN regexp_full_match(preco, '-?[0-9]+([.][0-9]+)?') THEN TRY_CAST(preco AS DOUBLE) END AS p
+      FROM shop_sale_files)
+GROUP BY ALL
+"""
+
 SALES_SNAPSHOT_BACKUP_SQL = f"""
 SELECT {_RUN} AS run_date, count(*)::BIGINT AS row_count FROM shop_sale_files GROUP BY 1
 """

@@ -38,6 +38,7 @@ CASES = [
     "top_performers_titles",
     "gender_share_by_era_titles",
     "genre_combo_popularity_titles",
+    "performer_age_bands",
 ]
 
 
@@ -47,7 +48,7 @@ def test_media_matches_sql(spark, sf001, name):
     assert_same(getattr(q, name)(spark, sf001), sf001, sql)
 
 
-ODD_CASES = ["media_trusted_csv_titles", "media_trusted_api_titles", "media_trusted_lead_titles", "media_trusted_lead_cast", "media_trusted_rejects", "media_title_catalog"]
+ODD_CASES = ["performer_age_bands", "media_trusted_csv_titles", "media_trusted_api_titles", "media_trusted_lead_titles", "media_trusted_lead_cast", "media_trusted_rejects", "media_title_catalog"]
 
 
 @pytest.mark.parametrize("name", [*ODD_CASES, "media_dim_cast", "media_fact", "popularity_by_year", "gender_share_by_era"])

@@ -281,3 +281,12 @@ def test_shortest_decimal_spells_out_all_magnitudes(spark):
               1.23456789e-4: "0.000123456789", 0.0: "0.0", 400.0: "400.0", 1.234567890123e9: "1234567890.123"}
     got = spark.createDataFrame([(v,) for v in values], "v double").select("v", C.shortest_decimal("v").alias("t")).collect()
     assert {r["v"]: r["t"] for r in got} == values
+
+
+def test_profile_of_text_columns(spark):
+    from lakekit.operators.profile import profile_text
+
+    df = spark.createDataFrame([("1", "2.5", " 1", 1), ("-3", "7", None, 2), ("", "NaN", "\\N", 3), ("1", "7", "x", 4)], "a string, `b.c` string, d string, n int")
+    got = {r[0]: tuple(r)[1:] for r in profile_text(df).collect()}
+    assert got == {"a": (4, 1, 2, 0, "integer"), "b.c": (4, 1, 2, 0, "decimal"), "d": (4, 2, 2, 2, "text")}
+    assert {tuple(r)[1:] for r in profile_text(df.limit(0)).collect()} == {(0, 0, 0, 0, "text")}

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from lakekit.plans import api_feed, apps, exercises, names, people, rental, rooms, sales
+from lakekit.plans import api_feed, apps, exercises, feeds, names, people, rental, rooms, sales
 from tests.oracle import assert_same
 
-MODULES = [apps, rooms, names, people, rental, sales, exercises, api_feed]
+MODULES = [apps, rooms, names, people, rental, sales, exercises, api_feed, feeds]
 SKIP = {"people_generate"}  # ten million rows: checked on a sample in test_people
 
 
