@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import date_from_path, format_date, parse_dmy
 from lakekit.operators.analyze import numbered, top_n_per_group
+from lakekit.operators.keys import sequence_key
 from lakekit.session import job_dir
 from lakekit.sources import files, sinks
 from lakekit.sources.tables import read_table
@@ -19,6 +20,7 @@ from lakekit.sources.tables import read_table
 RUN_TIME = "15:27"
 PREVIEW_LINES = 9
 LINE_COLUMNS = ["id", "produto", "quantidade", "preco", "data"]
+PREVIEW_HEADER = "id,produto,quantidade,preço,data"
 REPORT_COLUMNS = ["source_file", "run_date", "report_stamp", "first_sale", "last_sale", "row_count"]
 BACKUP_SCHEMA = (
     "source_file string, line_no bigint, id string, produto string, quantidade string, preco string, data string, run_date date"
@@ -86,6 +88,34 @@ def backup(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     return sinks.frozen_report(stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def report_text(lines: DataFrame) -> DataFrame:
+    """The lines of every file's text report, in order of ``position``: its figures, a header and its first sales."""
+    text = lambda *columns: [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    figures = F.array(*text("report_stamp", "first_sale", "last_sale", "row_count"), F.lit(PREVIEW_HEADER))
+    head = daily_reports(lines).select("source_file", F.posexplode(figures).alias("position", "line"))
+    first = previews(lines).select("source_file", (F.col("position") + 4).alias("position"), F.concat_ws(",", *text(*LINE_COLUMNS)).alias("line"))
+    return head.union(first).select(date_from_path(F.col("source_file")).alias("run_date"), "source_file", "position", "line")
+
+
+def report_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """The scheduled run: back up the lines, write a text report per file, and all of them as the consolidated report.
+
+    Reports go to ``reports``, one folder per sales file, and to ``consolidated``,
+    whose part files follow each other by run date and file. A rerun replaces both.
+    Returns the consolidated report's lines, numbered.
+    """
+    backup(spark, lines, f"{out_dir}/backup")
+    order = [F.col("run_date").asc_nulls_last(), "source_file", "position"]
+    numbered_lines = sequence_key(report_text(lines), order, "seq")
+    # A report has few lines, so one row holds it whole.
+    reports = numbered_lines.groupBy("run_date", "source_file").agg(F.array_sort(F.collect_list(F.struct("seq", "line"))).alias("lines"))
+    reports = reports.select("run_date", "source_file", F.concat_ws("\n", "lines.line").alias("value"))
+    writer = lambda df: df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer(reports.select("source_file", "value")).partitionBy("source_file").text(f"{out_dir}/reports")
+    writer(reports.orderBy(*order[:2]).select("value")).text(f"{out_dir}/consolidated")
+    return numbered_lines.select("seq", "run_date", "source_file", "line")
+
+
 def restore(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a backup as they were, with the run date of their folder."""
     return files.read_csv_typed(spark, path, BACKUP_SCHEMA, header=True, null_value=sinks.RAW_NULL)
@@ -103,6 +133,10 @@ def sales_report_preview(spark: SparkSession, root: str) -> DataFrame:
     return previews(_lines(spark, root))
 
 
+def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return report_job(spark, _lines(spark, root), job_dir(spark, "sales_report", root))
+
+
 def sales_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_product(_lines(spark, root))
 
@@ -146,6 +180,21 @@ SELECT row_number() OVER (ORDER BY run_date, source_file)::INTEGER AS seq, run_d
 FROM ({SALES_DAILY_REPORT_SQL})
 """
 
+SALES_REPORT_JOB_SQL = f"""
+WITH reports AS ({SALES_DAILY_REPORT_SQL}),
+lines AS (
+  SELECT source_file, unnest([1, 2, 3, 4, 5]) AS place,
+         unnest([coalesce(report_stamp, ''), coalesce(first_sale, ''), coalesce(last_sale, ''), row_count::VARCHAR,
+                 'id,produto,quantidade,preço,data']) AS line
+  FROM reports
+  UNION ALL
+  SELECT source_file, 5 + position, coalesce(id, '') || ',' || coalesce(produto, '') || ',' || coalesce(quantidade, '') || ',' ||
+         coalesce(preco, '') || ',' || coalesce(data, '')
+  FROM ({SALES_REPORT_PREVIEW_SQL})
+)
+SELECT row_number() OVER (ORDER BY {_RUN} NULLS LAST, source_file NULLS FIRST, place) AS seq, {_RUN} AS run_date, source_file, line FROM lines
+"""
+
 SALES_REVENUE_BY_PRODUCT_SQL = f"""
 SELECT date_trunc('month', {_DMY})::DATE AS month, produto AS product, count(*)::BIGINT AS line_count,
        coalesce(sum(q), 0)::BIGINT AS units, coalesce(sum(q * p), 0)::DOUBLE AS revenue

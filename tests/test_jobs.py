@@ -176,3 +176,20 @@ def test_discover_ranking_is_paged(spark, sf001):
     for r in out:
         assert r["page"] == (r["rank"] - 1) // 20 + 1 and r["rank"] <= 3000
     assert datetime.date(2024, 5, 31) == api_feed.AS_OF
+
+
+def test_sales_text_reports_are_replaced_and_join_to_the_consolidated_one(spark, tmp_path):
+    """Sales lines made up for the test: two files, one of them without a date in its path."""
+    from lakekit.plans import sales
+
+    dated = "vendas/loja_00001/2024/05/30/dados_de_vendas.csv"
+    rows = [("undated.csv", 2, "9", "z", "1", "2.0", None), (dated, 3, "2", "y, w", None, "1", "31/02/2023"), (dated, 2, "1", "x", "1", "1.5", "01/02/2023")]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, id string, produto string, quantidade string, preco string, data string")
+    want = ["2024/05/30 15:27", "01/02/2023", "01/02/2023", "2", sales.PREVIEW_HEADER, "1,x,1,1.5,01/02/2023", "2,y, w,,1,31/02/2023",
+            "", "", "", "1", sales.PREVIEW_HEADER, "9,z,1,2.0,"]
+    for _ in range(2):
+        got = sales.report_job(spark, lines, str(tmp_path)).orderBy("seq").collect()
+        assert [(r["seq"], r["line"]) for r in got] == list(enumerate(want, 1))
+        parts = sorted((tmp_path / "consolidated").glob("part-*"))
+        assert "".join(p.read_text() for p in parts).splitlines() == want
+        assert len(list((tmp_path / "reports").glob("source_file=*/part-*"))) == 2
