@@ -425,3 +425,22 @@ SELECT b.kind, b.release_year, b.age_band, b.appearances::BIGINT AS appearances,
        s.appearances / s.everyone - m.appearances / m.everyone AS series_minus_movie
 FROM bands b LEFT JOIN bands s ON s.kind = 'series' AND s.release_year = b.release_year AND s.age_band = b.age_band
 LEFT JOIN bands m ON m.kind = 'movie' AND m.release_year = b.release_year AND m.age_band = b.age_band"""
+
+MEDIA_TITLE_HISTORY_SQL = f"""
+WITH dated AS (
+  SELECT kind, id, {_path_date('source_file')} AS day, source_file, CASE WHEN kind = 'movie' THEN title ELSE name END AS name,
+         CASE WHEN kind = 'movie' THEN release_date ELSE first_air_date END AS release_date, vote_average, vote_count
+  FROM api_title_docs
+),
+versions AS (
+  SELECT * EXCLUDE (source_file) FROM dated WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY kind, id, day ORDER BY vote_count DESC NULLS LAST, source_file) = 1
+),
+starts AS (
+  SELECT * FROM versions WINDOW t AS (PARTITION BY kind, id ORDER BY day)
+  QUALIFY row_number() OVER t = 1 OR name IS DISTINCT FROM lag(name) OVER t OR release_date IS DISTINCT FROM lag(release_date) OVER t
+       OR vote_average IS DISTINCT FROM lag(vote_average) OVER t OR vote_count IS DISTINCT FROM lag(vote_count) OVER t
+)
+SELECT kind, id, day AS valid_from, lead(day) OVER t AS valid_to, name, release_date, vote_average, vote_count,
+       vote_count - lag(vote_count) OVER t AS votes_gained
+FROM starts WINDOW t AS (PARTITION BY kind, id ORDER BY day)"""

@@ -8,12 +8,14 @@ a stable folder inside the session's shared folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import date_from_path
 from lakekit.plans.media import answers as ans
-from lakekit.plans.media import jobs
+from lakekit.plans.media import history, jobs
 from lakekit.plans.media import star as st
 from lakekit.plans.media import trusted as tr
 from lakekit.session import job_dir
@@ -76,6 +78,16 @@ def media_title_catalog(spark: SparkSession, root: str) -> DataFrame:
     return ans.title_catalog(star["titles"], star["credits"], star["genres"])
 
 
+def media_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landing dates but the last two, then the newest one, then the late one before it."""
+    docs = read_table(spark, root, "api_title_docs")
+    dates = landing_dates({"api_title_docs": docs})
+    path = f"{job_dir(spark, 'media_history', root)}/{uuid.uuid4().hex}"
+    for arrived in (dates[:-2], dates[-1:], dates[-2:-1]):
+        history.update_history(spark, docs, path, arrived)
+    return history.read_history(spark, path)
+
+
 def media_conform_titles(spark: SparkSession, root: str) -> DataFrame:
     t = _trusted(spark, root)
     return st.conform_titles(t["csv_titles"], t["api_titles"])

@@ -97,7 +97,7 @@ def _usable_docs(docs: DataFrame) -> DataFrame:
     return docs.where((F.size("genres") > 0) & (F.size(F.col("credits.cast")) > 0))
 
 
-def _by_kind(movie: str, series: str) -> Column:
+def by_kind(movie: str, series: str) -> Column:
     return F.when(F.col("kind") == "movie", F.col(movie)).otherwise(F.col(series))
 
 
@@ -114,9 +114,9 @@ def judged_api(docs: DataFrame) -> DataFrame:
     titles = {
         "kind": _no_quotes(F.col("kind")),
         "title_id": _no_quotes(_title_id()),
-        "name": _no_quotes(_by_kind("title", "name")),
-        "original_name": _no_quotes(_by_kind("original_title", "original_name")),
-        "release_date": _by_kind("release_date", "first_air_date"),
+        "name": _no_quotes(by_kind("title", "name")),
+        "original_name": _no_quotes(by_kind("original_title", "original_name")),
+        "release_date": by_kind("release_date", "first_air_date"),
         "popularity": F.col("popularity"),
         "vote_average": F.col("vote_average"),
         "vote_count": F.col("vote_count"),
@@ -199,11 +199,11 @@ def lead_titles(docs: DataFrame) -> DataFrame:
     titles = docs.where(F.size("cast") > 0).select(
         "kind",
         F.col("id").alias("title_id"),
-        _by_kind("title", "name").alias("name"),
-        _by_kind("original_title", "original_name").alias("original_name"),
+        by_kind("title", "name").alias("name"),
+        by_kind("original_title", "original_name").alias("original_name"),
         F.when(F.col("kind") != "movie", F.col("origin_country")).alias("origin_country"),
         "genre_ids",
-        _by_kind("release_date", "first_air_date").alias("release_date"),
+        by_kind("release_date", "first_air_date").alias("release_date"),
         "popularity",
         "vote_average",
         "vote_count",

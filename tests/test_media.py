@@ -19,6 +19,7 @@ CASES = [
     "media_trusted_lead_cast",
     "media_trusted_rejects",
     "media_title_catalog",
+    "media_title_history",
     "media_conform_titles",
     "media_conform_credits",
     "media_conform_genres",
@@ -48,7 +49,7 @@ def test_media_matches_sql(spark, sf001, name):
     assert_same(getattr(q, name)(spark, sf001), sf001, sql)
 
 
-ODD_CASES = ["performer_age_bands", "media_trusted_csv_titles", "media_trusted_api_titles", "media_trusted_lead_titles", "media_trusted_lead_cast", "media_trusted_rejects", "media_title_catalog"]
+ODD_CASES = ["performer_age_bands", "media_trusted_csv_titles", "media_trusted_api_titles", "media_trusted_lead_titles", "media_trusted_lead_cast", "media_trusted_rejects", "media_title_catalog", "media_title_history"]
 
 
 @pytest.mark.parametrize("name", [*ODD_CASES, "media_dim_cast", "media_fact", "popularity_by_year", "gender_share_by_era"])
