@@ -24,8 +24,6 @@ from lakekit.sources.tables import read_table
 
 #: Labelled documents that voters and weights are fitted on, at most; chosen by a hash of their id.
 LABELLED_ROWS = 20_000
-#: Voters at most, the strongest first.
-VOTERS = 400
 #: Lengths of the word beginnings.
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
 #: How many times more often than others toxic documents must use a voter.
@@ -144,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Classi
         {r["sign"]: r["n"] for r in _counts(part, known).groupBy("sign").agg(F.sum("n").alias("n")).collect()} for part in (toxic, clean)
     )
     lift = {s: n / n_toxic / ((others.get(s, 0) + 0.5) / (n_clean + 1)) for s, n in used.items() if n >= least}
-    voters = sorted((s for s in lift if lift[s] >= LIFT), key=lambda s: (-used[s] * np.log(lift[s]), s))[:VOTERS]
+    voters = sorted((s for s in lift if lift[s] >= LIFT), key=lambda s: (-used[s] * np.log(lift[s]), s))
     if not voters:
         return Classifier({}, -5.0)
     probe = Classifier(dict.fromkeys(voters, 0.0), 0.0)
