@@ -26,6 +26,7 @@ AS_OF = datetime.date(2024, 5, 31)
 PAGE_SIZE = 20
 PAGES = 150
 LEAD_CAST = 3
+CREDIT_FIELDS = ["id", "name", "character"]
 CHUNK_RECORDS = 100
 RUN_DATE = datetime.date(2024, 5, 31)
 
@@ -85,27 +86,30 @@ def discover_titles(
     return ranked.select("kind", "rank", page_numbers(F.col("rank"), page_size).alias("page"), "id", "title", "vote_count")
 
 
-def title_details(pages: DataFrame, docs: DataFrame) -> DataFrame:
+def title_details(pages: DataFrame, docs: DataFrame, credits: int = 0) -> DataFrame:
     """Each listed title replaced by its chosen detail document: latest
     landing date, then most votes, then smallest file. Titles without a
-    document are dropped. Keeps the document's cast for later steps."""
+    document are dropped. With ``credits``, so many of the first ones come along as ``cast``."""
     kind_map = F.when(F.col("kind") == "movie", "movie").when(F.col("kind") == "tv", "series")
-    listed = read_result_pages(pages, ["kind"]).select(kind_map.alias("kind"), "id").distinct()
+    listed = pages.select(kind_map.alias("kind"), F.explode("results.id").alias("id")).distinct()
+    # Taken field by field, so that only these fields of a credit are read from storage.
+    fields = F.arrays_zip(*[F.col(f"credits.cast.{name}").alias(name) for name in CREDIT_FIELDS])
+    cast = [F.slice(fields, 1, credits).alias("cast")] if credits else []
     d = docs.select(
         "kind", "id",
         F.when(F.col("kind") == "movie", F.col("imdb_id")).otherwise(F.col("external_ids.imdb_id")).alias("imdb"),
         F.when(F.col("kind") == "movie", F.col("title")).otherwise(F.col("name")).alias("name"),
         F.when(F.col("kind") == "movie", F.col("release_date")).otherwise(F.col("first_air_date")).alias("release"),
         "vote_count", "vote_average", "source_file",
-        F.col("credits.cast").alias("cast"),
         date_from_path(F.col("source_file")).alias("_landed"),
+        *cast,
     )
     d = attach_details(listed, d, ["kind", "id"])
     landed = F.col("_landed")
     order = F.struct(
         landed.isNull(), -F.unix_date(landed), F.col("vote_count").isNull(), -F.col("vote_count"), F.col("source_file")
     )
-    keep = F.struct("imdb", "name", "release", "vote_count", "vote_average", "source_file", "cast")
+    keep = F.struct(*[c for c in d.columns if c not in ("kind", "id", "_landed")])
     chosen = d.groupBy("kind", "id").agg(F.min_by(keep, order).alias("c"))
     return chosen.select("kind", "id", "c.*")
 
@@ -157,8 +161,8 @@ def _pages(spark, root):
     return read_table(spark, root, "api_discover_pages")
 
 
-def _details(spark, root):
-    return title_details(_pages(spark, root), read_table(spark, root, "api_title_docs"))
+def _details(spark, root, credits=0):
+    return title_details(_pages(spark, root), read_table(spark, root, "api_title_docs"), credits)
 
 
 def api_page_results(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +178,7 @@ def api_title_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_lead_cast(spark: SparkSession, root: str) -> DataFrame:
-    return lead_cast(_details(spark, root), read_table(spark, root, "api_people"))
+    return lead_cast(_details(spark, root, LEAD_CAST), read_table(spark, root, "api_people"))
 
 
 def api_land_chunked(spark: SparkSession, root: str) -> DataFrame:

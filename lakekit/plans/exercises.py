@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import apply_operator, count_vowels, mask_text
 from lakekit.operators import analyze
 from lakekit.operators.analyze import above_average, top_k_sum, top_n_per_group
+from lakekit.sources.files import read_ragged
 from lakekit.sources.tables import read_table
 
 # Operator applied to a line by its line number modulo 5.
@@ -56,6 +57,17 @@ def top3_score_mean(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return joined.select("l_orderkey", F.round(F.coalesce("_s", F.lit(0.0)) / F.lit(float(n)), 2).alias("top3_mean"))
 
 
+def best_scores(spark: SparkSession, path: str, n: int = 3) -> DataFrame:
+    """Per text line ``key,score,score,...``: its ``n`` largest scores and their sum divided by ``n``.
+
+    Lines may hold any number of scores; what isn't a number doesn't count.
+    """
+    lines = read_ragged(spark, path)
+    best = F.slice(F.sort_array(F.array_compact("values"), asc=False), 1, n)
+    total = F.aggregate("best", F.lit(0.0), lambda sum_, score: sum_ + score)
+    return lines.select("key", best.alias("best")).withColumn("mean", total / n)
+
+
 def top5_even_sum(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     orders = read_table(spark, root, "orders")
     even = orders.where((F.col("o_custkey") % 2) == 0).select("o_custkey")

@@ -12,11 +12,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import parse_dmy, parse_double, text_length, years_since
+from lakekit.functions.columns import NUMBER_PATTERN, parse_dmy, parse_double, text_length, years_since
 from lakekit.operators.analyze import conditional_counts
 from lakekit.operators.clean import drop_blank_keys, fill_nulls
 from lakekit.session import job_dir
-from lakekit.sources import files, sinks
+from lakekit.sources import sinks
 from lakekit.sources.tables import read_table
 
 DATE_COLUMNS = ["data_situacao_sala", "data_inicio_funcionamento_sala", "data_situacao_complexo"]
@@ -58,18 +58,28 @@ def rooms_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_rooms(rooms_clean(spark, root))
 
 
+# The summary as Spark SQL over the exported text.
+TEXT_SUMMARY = f"""
+SELECT count(*) AS total_rooms,
+       count_if(wheelchair_seats >= 1 AND seats > {LARGE_SEATS}) AS large_accessible,
+       count_if(timestampdiff(YEAR, opened, DATE '{AS_OF}') > {MIN_YEARS}) AS over_31_years,
+       count_if(char_length(nome_sala) > {LONG_NAME}) AS long_names
+FROM (SELECT nome_sala, try_to_date(data_inicio_funcionamento_sala, 'dd/MM/yyyy') AS opened,
+             CASE WHEN assentos_sala RLIKE r'{NUMBER_PATTERN}' THEN try_cast(trim(assentos_sala) AS DOUBLE) END AS seats,
+             CASE WHEN assentos_cadeirantes RLIKE r'{NUMBER_PATTERN}' THEN try_cast(trim(assentos_cadeirantes) AS DOUBLE) END AS wheelchair_seats
+      FROM rooms)
+WHERE opened IS NOT NULL AND seats <> 0"""
+
+
 def export_and_summarize(spark: SparkSession, rooms: DataFrame, out_dir: str) -> DataFrame:
     """Write cleaned rooms as headed semicolon text (dates as dd/MM/yyyy,
-    nulls as empty fields), run the summary over the written file read back
-    as text, and write the result as JSON lines."""
-    text = f"{out_dir}/rooms_csv"
+    nulls as empty fields), run the summary's SQL over the written file, and
+    write the result as JSON lines."""
+    text, summary = f"{out_dir}/rooms_csv", f"{out_dir}/summary_json"
     dated = rooms.withColumns({c: F.date_format(c, "dd/MM/yyyy") for c in DATE_COLUMNS})
     sinks.write_delimited(dated, text, sep=";")
-    back = files.read_delimited(spark, text, sep=";")
-    parsed = back.withColumns({c: parse_dmy(c) for c in DATE_COLUMNS})
-    result = summarize_rooms(parsed)
-    result.write.mode("overwrite").json(f"{out_dir}/summary_json")
-    return sinks.frozen_report(spark.read.schema(result.schema).json(f"{out_dir}/summary_json"))
+    result = sinks.query_file(spark, text, ";", TEXT_SUMMARY, "rooms", summary)
+    return sinks.frozen_report(spark.read.schema(result.schema).json(summary))
 
 
 def rooms_summary_export(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,11 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from datetime import date
 
 from pyspark.sql import functions as F
 
+from lakekit.plans.exercises import best_scores
 from lakekit.sources import files, sinks
 
 
@@ -50,6 +52,23 @@ def test_typed_and_ragged_readers(spark):
         ("ana", [9.0, 1.0, 8.0, 7.0]), ("bob", [9.0, 3.0]), ("cid", [])]
 
 
+def test_best_scores_of_ragged_lines(spark):
+    path = _dir()
+    with open(f"{path}/scores.txt", "w", encoding="utf-8") as fh:
+        fh.write("ana,9,1,8,7\nbob,-1.5,,x\ncid\n")
+    got = {r["key"]: (r["best"], r["mean"]) for r in best_scores(spark, path).collect()}
+    assert got == {"ana": ([9.0, 8.0, 7.0], 8.0), "bob": ([-1.5], -0.5), "cid": ([], 0.0)}
+
+
+def test_inferred_types(spark):
+    path = _dir()
+    with open(f"{path}/t.csv", "w", encoding="utf-8") as fh:
+        fh.write("id;name;score;day\n1;ana;2.5;2024-01-02\n2;;3;\n")
+    df = files.read_csv_inferred(spark, path, ";")
+    assert dict(df.dtypes) == {"id": "int", "name": "string", "score": "double", "day": "date"}
+    assert [tuple(r) for r in df.collect()] == [(1, "ana", 2.5, date(2024, 1, 2)), (2, None, 3.0, None)]
+
+
 def test_nested_json_with_declared_schema_ignores_other_fields(spark):
     root = _dir()
     with open(f"{root}/d.json", "w", encoding="utf-8") as fh:
