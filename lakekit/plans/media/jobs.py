@@ -124,7 +124,8 @@ def write_trusted(
         path = f"{lake_root}/trusted/{name}"
         if name in DATED_TABLES:
             return lambda: sinks.write_by_ingest_date(trusted[name], path, replace_all=replace_all, dates=run_dates)
-        return lambda: sinks.write_parquet(trusted[name], path, ["kind"])
+        # Two folders only: rows needn't be moved together once more for them.
+        return lambda: sinks.write_parquet(trusted[name], path, ["kind"], gather=False)
 
     sinks.write_all({name: writer(name) for name in TRUSTED_TABLES})
 
@@ -299,8 +300,8 @@ def star_checks(star: dict[str, DataFrame]) -> DataFrame:
         "dim_cast": "unique_cast_id",
         "dim_genres": "unique_genre_id",
     }
-    return audit_keys(
     used = star["fact_table"].groupBy(*keys.values()).agg(F.count(F.lit(1)).alias("held_by"))
+    return audit_keys(
         {table: (star[table], key) for table, key in keys.items()},
         {"fact_table": (used, {key: table for table, key in keys.items()})},
         counted="held_by",

@@ -26,10 +26,11 @@ def land_raw(df: DataFrame, path: str, fmt: str, partition_by: Iterable[str], da
 
     Folders present in ``df`` are replaced, and those of ``dates`` also when
     ``df`` has no rows for them; others stay as they were. Delimited files mark nulls with
-    ``RAW_NULL`` and write empty text as a quoted empty field.
+    ``RAW_NULL`` and write empty text as a quoted empty field. Documents repeat their
+    field names in every record and are stored compressed.
     """
     by = list(partition_by)
-    options = {**CSV_WRITE, "nullValue": RAW_NULL} if fmt == "csv" else {}
+    options = {**CSV_WRITE, "nullValue": RAW_NULL} if fmt == "csv" else {"compression": "gzip"}
     replace_dates(df, path, by, lambda rows, to: _grouped(rows, by).write.partitionBy(*by).options(**options).format(fmt).save(to), dates)
 
 
@@ -43,11 +44,12 @@ def _grouped(df: DataFrame, by: list[str]) -> DataFrame:
     return df.hint("rebalance", *by) if by else df
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = (), gather: bool = True) -> None:
     """Replace a dataset, optionally with one folder per value of
-    ``partition_by``."""
+    ``partition_by``. Without ``gather``, which suits a handful of values, each
+    task writes its own rows to every folder and nothing is shuffled."""
     by = list(partition_by)
-    writer = _grouped(df, by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _grouped(df, by if gather else []).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)

@@ -132,3 +132,12 @@ def test_delimited_files_keep_every_value(spark):
     restored = files.read_csv_typed(spark, f"{path}/backup", "n int, cell string, day string", header=True, null_value=sinks.RAW_NULL)
     for back in (landed, exported, restored):
         assert {int(r["n"]): r["cell"] for r in back.collect()} == dict(enumerate(cells))
+
+
+def test_landed_documents_are_stored_compressed(spark):
+    df = spark.createDataFrame([(1, "é", "2024-01-01"), (2, None, "2024-01-01"), (3, "", "2024-01-02")], "n int, cell string, day string")
+    path = _dir()
+    sinks.land_raw(df, path, "json", ["day"])
+    assert glob.glob(f"{path}/day=*/*.json.gz") and not glob.glob(f"{path}/day=*/*.json")
+    back = files.read_json_nested(spark, path, "n int, cell string")
+    assert sorted((r["n"], r["cell"]) for r in back.collect()) == [(1, "é"), (2, None), (3, "")]
