@@ -72,8 +72,13 @@ def judged_csv(feed: DataFrame, genre: str = CRIME) -> DataFrame:
 
 
 def csv_titles(feed: DataFrame, genre: str = CRIME) -> DataFrame:
-    """Typed crime titles of the delimited feed, one row per distinct version."""
-    return accepted(judged_csv(feed, genre))
+    """Typed crime titles of the delimited feed, one row per distinct version.
+
+    The feed repeats a title on the line of each of its performers, so equal
+    titles are merged before they are parsed.
+    """
+    cols = ["source_file", "id", "tituloPincipal", "tituloOriginal", "genero", "anoLancamento", "notaMedia", "numeroVotos"]
+    return accepted(judged_csv(feed.select(*cols).distinct(), genre))
 
 
 def csv_cast(feed: DataFrame, genre: str = CRIME) -> DataFrame:
