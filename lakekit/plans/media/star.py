@@ -131,13 +131,15 @@ def fact_rows(
     credits (or one null), carrying the credit and genre attributes with the
     keys so the wide table needs no second join.
 
-    Everything attached per title (time key, name, genre combinations) is
-    joined while the rows are still one per version and combination; the
+    Everything attached per title (popularity, time key, name, genre combinations) is
+    computed or joined while the rows are still one per version and combination; the
     credits expansion, which multiplies the rows, comes last so its output
     is never shuffled again.
     """
     on = ["kind", "title_id"]
-    t = titles.select("kind", "title_id", "release_year", "vote_average", "vote_count")
+    t = titles.select(
+        "kind", "title_id", "release_year", "vote_average", "vote_count", popularity("vote_average", "vote_count").alias("popularity")
+    )
     times = time_dim.select(F.col("release_date").alias("release_year"), "unique_time_id")
     t = lookup_join(t, times, "release_year")
     if names is not None:
@@ -161,7 +163,7 @@ def title_names(movies: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def media_wide(rows: DataFrame) -> DataFrame:
-    """The fact flattened with its dimensions and the computed popularity;
+    """The fact flattened with its dimensions and the popularity;
     ``rows`` come from :func:`fact_rows` called with the title names."""
     return rows.select(
         "kind",
@@ -174,7 +176,7 @@ def media_wide(rows: DataFrame) -> DataFrame:
         "genres",
         "vote_average",
         "vote_count",
-        popularity("vote_average", "vote_count").alias("popularity"),
+        "popularity",
     )
 
 

@@ -51,6 +51,14 @@ def test_expand_join_equals_plain_left_join(spark):
     assert got == want
 
 
+def test_expansion_of_one_small_key_is_spread_over_tasks(spark):
+    left = spark.range(300).select(F.when(F.col("id") < 200, "hot").when(F.col("id") < 299, "alone").alias("k"), F.col("id").alias("a"))
+    right = spark.range(200).select(F.lit("hot").alias("k"), F.col("id").alias("b"))
+    out = expand_join(left, right, ["k"], max_pairs=100).withColumn("task", F.spark_partition_id())
+    assert out.count() == 200 * 200 + 100 and out.where("b is null").count() == 100
+    assert out.where("k = 'hot'").select("task").distinct().count() > 4
+
+
 def test_lookup_join_keeps_null_keys(spark):
     df = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (2, "c")], "k int, x string")
     dim = spark.createDataFrame([(1, "one"), (1, "uno"), (3, "three")], "k int, name string")
@@ -69,6 +77,13 @@ def test_audit_of_keys_and_references(spark):
     ], key=str)
 
 
+def test_audit_takes_merged_rows_with_their_counts(spark):
+    child = spark.createDataFrame([(1, 5), (2, 3), (2, 1), (None, 7)], "p int, n int")
+    parent = spark.createDataFrame([(1,)], "p int")
+    found = audit_keys({"parent": (parent, "p")}, {"child": (child, {"p": "parent"})}, counted="n")
+    assert [tuple(r) for r in found.collect()] == [("child", "p", "2", "orphan", 4)]
+
+
 def test_joins_read_each_side_once(spark):
     df = spark.range(100).select("id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"))
     joined = lookup_join(df, spark.range(5).select(F.col("id").alias("k"), F.lit("x").alias("name")), "k")
@@ -77,13 +92,6 @@ def test_joins_read_each_side_once(spark):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Range (") == 2 and "_scatter" in plan.split("hashpartitioning(")[1].split(")")[0]
     finally:
-def test_audit_takes_merged_rows_with_their_counts(spark):
-    child = spark.createDataFrame([(1, 5), (2, 3), (2, 1), (None, 7)], "p int, n int")
-    parent = spark.createDataFrame([(1,)], "p int")
-    found = audit_keys({"parent": (parent, "p")}, {"child": (child, {"p": "parent"})}, counted="n")
-    assert [tuple(r) for r in found.collect()] == [("child", "p", "2", "orphan", 4)]
-
-
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
