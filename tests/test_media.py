@@ -71,3 +71,8 @@ def test_media_jobs_report_what_sql_counts(spark, sf001, name):
 def test_media_jobs_on_odd_rows(spark, odd, name):
     sql = getattr(media_sql, name.upper() + "_SQL")
     assert_same(getattr(q, name)(spark, odd), odd, sql)
+
+
+def test_equal_titles_are_merged_before_they_are_parsed(spark, sf0001):
+    plan = q.media_trusted_csv_titles(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2

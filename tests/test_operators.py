@@ -77,6 +77,10 @@ def test_audit_of_keys_and_references(spark):
     ], key=str)
 
 
+def test_a_path_is_searched_once_for_its_date(spark):
+    assert str(C.date_from_path("p")).count("regexp_extract") == 1
+
+
 def test_audit_takes_merged_rows_with_their_counts(spark):
     child = spark.createDataFrame([(1, 5), (2, 3), (2, 1), (None, 7)], "p int, n int")
     parent = spark.createDataFrame([(1,)], "p int")
