@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lakekit.llm import chat
@@ -16,8 +16,15 @@ def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
+@settings(max_examples=10, database=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.integers(), min_size=50, max_size=50))
+def read_constants(_):
+    """Hypothesis reads the constants of all loaded modules in an early draw, which must not count as a slow draw of a test."""
+
+
 def test_random_turns_come_back(spark):
     """Texts and roles put together from the strings that mark turns."""
+    read_constants()
     text = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
     turns: list[list[tuple[str, str]]] = []
 
